@@ -40,7 +40,7 @@ def with_canonical_ip(df: DataFrame, src: str, out: str) -> DataFrame:
     head = F.regexp_extract(s, r"\A(.*:)[^:]*\z", 1)
     df = df.withColumn("_ip_tail", F.when(F.instr(s, ".") > 0, tail))
     octets = F.split(F.col("_ip_tail"), r"\.")
-    o = [F.element_at(octets, i).cast("int") for i in range(1, 5)]
+    o = [F.try_element_at(octets, F.lit(i)).cast("int") for i in range(1, 5)]
     tail_groups = F.concat(_hex(o[0] * 256 + o[1]), F.lit(":"), _hex(o[2] * 256 + o[3]))
     df = df.withColumn(
         "_ip_s6",
@@ -59,8 +59,8 @@ def with_canonical_ip(df: DataFrame, src: str, out: str) -> DataFrame:
     def groups_of(text: Column) -> Column:
         return F.when(text == "", _empty()).otherwise(F.split(text, ":", -1))
 
-    df = df.withColumn("_ip_left", groups_of(F.element_at(halves, 1))).withColumn(
-        "_ip_right", F.when(F.size(halves) == 2, groups_of(F.element_at(halves, 2))).otherwise(_empty())
+    df = df.withColumn("_ip_left", groups_of(F.try_element_at(halves, F.lit(1)))).withColumn(
+        "_ip_right", F.when(F.size(halves) == 2, groups_of(F.try_element_at(halves, F.lit(2)))).otherwise(_empty())
     )
     left, right = F.col("_ip_left"), F.col("_ip_right")
     n_given = F.size(left) + F.size(right)
@@ -77,7 +77,7 @@ def with_canonical_ip(df: DataFrame, src: str, out: str) -> DataFrame:
     words = F.col("_ip_words")
 
     # IPv4-mapped: five zero groups, then ffff.
-    w = [F.element_at(words, i) for i in range(1, 9)]
+    w = [F.try_element_at(words, F.lit(i)) for i in range(1, 9)]
     mapped = (w[0] == 0) & (w[1] == 0) & (w[2] == 0) & (w[3] == 0) & (w[4] == 0) & (w[5] == 65535)
     dotted_tail = F.concat_ws(
         ".",

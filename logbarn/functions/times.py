@@ -72,7 +72,7 @@ def _epoch_of(y, mo, d, h, mi, s) -> Column:
 
 def _rfc2822_epoch(g: Column) -> Column:
     def part(i):
-        return F.element_at(g, i)
+        return F.try_element_at(g, F.lit(i))
 
     weekday, day, month, year_text = part(1), part(2), F.lower(part(3)), part(4)
     hour, minute, second_text, zone = part(5), part(6), part(7), F.lower(part(8))
@@ -101,12 +101,12 @@ def _rfc2822_epoch(g: Column) -> Column:
 
 
 def _rfc3339_epoch(g: Column) -> Column:
-    zone = F.upper(F.element_at(g, 7))
+    zone = F.upper(F.try_element_at(g, F.lit(7)))
     off_h = F.substring(zone, 2, 2).cast("int")
     off_m = F.substring(zone, 5, 2).cast("int")
     sign = F.when(F.substring(zone, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
     offset = F.when(zone == "Z", F.lit(0)).when((off_h <= 23) & (off_m <= 59), sign * (off_h * 3600 + off_m * 60))
-    local = _epoch_of(*(F.element_at(g, i).cast("int") for i in range(1, 7)))
+    local = _epoch_of(*(F.try_element_at(g, F.lit(i)).cast("int") for i in range(1, 7)))
     return local - offset
 
 

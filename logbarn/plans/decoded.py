@@ -1,4 +1,12 @@
-"""One decoding pass over a bucket, shared by loads and reports."""
+"""One decoding pass over a bucket, shared by loads and reports.
+
+Framing and record decoding are the expensive steps of every job, and their
+results are read several times (per-object status, accepted entries, the
+network seed).  They are therefore materialised once with a reliable
+``checkpoint`` into the cluster's shared checkpoint folder, which also cuts
+the lineage so a lost executor only recomputes its own partitions of the
+later steps.
+"""
 
 from __future__ import annotations
 
@@ -6,6 +14,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from logbarn import session
 from logbarn.operators.decode import parse_log_records
 from logbarn.operators.framing import frame_json_values
 from logbarn.operators.gate import accepted_entries, file_status
@@ -23,10 +32,24 @@ class DecodedBucket:
     entries: DataFrame
 
 
-def decode_bucket(bucket: LandedBucket) -> DecodedBucket:
-    """Frame, parse and gate every listed object of ``bucket``."""
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and keep it in the shared checkpoint folder."""
+    session.shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def decode_bucket(bucket: LandedBucket, keep: bool = True) -> DecodedBucket:
+    """Frame, parse and gate every listed object of ``bucket``.
+
+    With ``keep`` (the default) the framed values and decoded records are
+    materialised once; otherwise every consumer recomputes them.
+    """
     listed = bucket.objects_listed()
     framed = frame_json_values(bucket.text_lines())
+    if keep:
+        framed = materialize(framed)
     records = parse_log_records(framed)
+    if keep:
+        records = materialize(records)
     status = file_status(listed, framed, records)
     return DecodedBucket(listed, framed, records, status, accepted_entries(records, status))
