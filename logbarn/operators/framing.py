@@ -34,8 +34,8 @@ from pyspark.sql import functions as F
 #: A comma, white space, '}', white space, end of line: the tail the log
 #: format leaves on an object's last field, replaced by a single '}'.
 TRAILING_COMMA = r"(?U),\s*\}\s*\z"
-#: The text of a line without JSON white space (space, tab, CR, LF) around it.
-JSON_TEXT = r"(?s)\A[ \t\r\n]*(.*?)[ \t\r\n]*\z"
+#: JSON white space, trimmed from both ends of a line to get its value text.
+JSON_WHITESPACE = " \t\r\n"
 #: Lines containing this pattern could fool the one-value check.
 _SENTINEL_LIKE = r",[ \t\r\n]*-?0[ \t\r\n]*\]"
 
@@ -142,7 +142,7 @@ def frame_json_values(text_lines: DataFrame) -> DataFrame:
         .withColumn("_prev", F.lag("line_no").over(by_line))
         .where(F.col("_prev").isNull() | (F.col("_prev") != F.col("line_no")))
         .withColumn("repaired", repair_trailing_comma(F.col("line")))
-        .withColumn("text", F.regexp_extract(F.col("repaired"), JSON_TEXT, 1))
+        .withColumn("text", F.btrim(F.col("repaired"), F.lit(JSON_WHITESPACE)))
     )
     ok, value = _single_object(F.col("text"))
     lines = lines.withColumn("blank", F.col("text") == "").withColumn("simple", ok).withColumn("value", value)

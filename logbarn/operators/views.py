@@ -31,13 +31,14 @@ VIEW_COLUMNS = [
 ]
 
 
-def request_details(requests: DataFrame, asns: DataFrame) -> DataFrame:
+def request_details(requests: DataFrame, asns: DataFrame, keep=()) -> DataFrame:
     """One row per fact with its network name: the base view of all reports.
 
     ``requests`` has resolved text values (see ``resolved_requests``);
     ``asns`` is the network table.  The network table is small (one row per
     network) and adaptive execution broadcasts it when its measured size is
     under the broadcast threshold, keeping the fact side unshuffled.
+    Columns named in ``keep`` are carried through after the view's own.
     """
     names = asns.select(F.col("asn").alias("_asn"), F.col("name").alias("asn_name"))
     joined = requests.join(names, requests["asn"] == names["_asn"], "left")
@@ -56,6 +57,7 @@ def request_details(requests: DataFrame, asns: DataFrame) -> DataFrame:
         "referer",
         "user_agent",
         F.to_date("request_start_time").alias("date"),
+        *keep,
     )
 
 

@@ -8,11 +8,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logbarn import session
-from logbarn.operators import decode, enrich, framing, gate, reports, star, views
+from logbarn.operators import approx, decode, enrich, framing, reports, sessions, star, traffic, views
 from logbarn.plans.decoded import decode_bucket
 from logbarn.plans.model import Feeds, load_model
 from logbarn.sources.landed import LandedBucket
@@ -240,3 +242,96 @@ def top_errors(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_scanning_asns(spark: SparkSession, folder: str) -> DataFrame:
     return reports.top_scanning_asns(load_model(spark, folder).recent(REPORT_AS_OF))
+
+
+# -- traffic breakdowns -----------------------------------------------------------
+
+def daily_traffic(spark: SparkSession, folder: str) -> DataFrame:
+    return traffic.daily_traffic(load_model(spark, folder).request_details())
+
+
+def cache_state_by_date(spark: SparkSession, folder: str) -> DataFrame:
+    return traffic.cache_state_by_date(load_model(spark, folder).request_details())
+
+
+def status_by_date(spark: SparkSession, folder: str) -> DataFrame:
+    return traffic.status_by_date(load_model(spark, folder).request_details())
+
+
+def protocol_share_by_date(spark: SparkSession, folder: str) -> DataFrame:
+    return traffic.protocol_share_by_date(load_model(spark, folder).request_details())
+
+
+def requests_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    return traffic.requests_by_country(load_model(spark, folder).requests)
+
+
+def hourly_requests(spark: SparkSession, folder: str) -> DataFrame:
+    return traffic.hourly_requests(load_model(spark, folder).requests)
+
+
+def top_asns_by_traffic(spark: SparkSession, folder: str) -> DataFrame:
+    return traffic.top_asns_by_traffic(load_model(spark, folder).recent(REPORT_AS_OF))
+
+
+def top_scanning_clients(spark: SparkSession, folder: str) -> DataFrame:
+    return traffic.top_scanning_clients(load_model(spark, folder).request_details())
+
+
+def top_referer_hosts(spark: SparkSession, folder: str) -> DataFrame:
+    return traffic.top_referer_hosts(load_model(spark, folder).recent(REPORT_AS_OF), SITE_DOMAIN)
+
+
+def bytes_by_path(spark: SparkSession, folder: str) -> DataFrame:
+    return traffic.bytes_by_path(load_model(spark, folder).recent(REPORT_AS_OF))
+
+
+def arrival_lag(spark: SparkSession, folder: str) -> DataFrame:
+    m = load_model(spark, folder)
+    return traffic.arrival_lag(m.requests, m.decoded.listed)
+
+
+def droplisted_traffic(spark: SparkSession, folder: str) -> DataFrame:
+    m = load_model(spark, folder)
+    return traffic.droplisted_traffic(m.recent(REPORT_AS_OF), m.asns)
+
+
+def unresolved_asn_traffic(spark: SparkSession, folder: str) -> DataFrame:
+    m = load_model(spark, folder)
+    return traffic.unresolved_asn_traffic(m.requests, m.asns)
+
+
+#: First and last midnight of the rolling top-articles backfill.
+ROLLING_FIRST = "2024-03-08"
+ROLLING_LAST = "2024-04-01"
+
+
+def top_articles_rolling(spark: SparkSession, folder: str) -> DataFrame:
+    """Top articles as printed at each midnight, seeing only objects arrived by then."""
+    m = load_model(spark, folder)
+    arrivals = m.decoded.listed.select("source_file", "updated_at")
+    reqs = views.request_details(m.requests.join(arrivals, "source_file"), m.asns, keep=["updated_at"])
+    alltime = views.exclude_spam(views.exclude_probes(reqs))
+    return traffic.top_articles_rolling(
+        alltime, dt.date.fromisoformat(ROLLING_FIRST), dt.date.fromisoformat(ROLLING_LAST)
+    )
+
+
+def client_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    return sessions.client_sessions(load_model(spark, folder).alltime())
+
+
+def approx_daily_clients(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_daily_clients(load_model(spark, folder).request_details())
+
+
+def approx_duration_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_duration_quantiles(load_model(spark, folder).request_details())
+
+
+def approx_top_paths(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_top_paths(load_model(spark, folder).request_details())
+
+
+def approx_distinct_paths_per_asn(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_distinct_paths_per_asn(load_model(spark, folder).request_details())
