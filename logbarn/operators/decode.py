@@ -62,9 +62,14 @@ def is_object(v: Column) -> Column:
     return F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
 
 
-def with_fields(values: DataFrame, keys=LOG_KEYS) -> DataFrame:
+def with_fields(values: DataFrame, keys=LOG_KEYS, keep_unframed: bool = False) -> DataFrame:
     """Framed rows with ``json`` plus the parsed ``v`` and one variant column per key."""
-    rows = values.where(F.col("json").isNotNull()).withColumn("v", record_variant(values))
+    rows = values if keep_unframed else values.where(F.col("json").isNotNull())
+    rows = rows.withColumn("v", record_variant(values))
+    if "error" in rows.columns:
+        rows = rows.withColumnRenamed("error", "_frame_error")
+    else:
+        rows = rows.withColumn("_frame_error", F.lit(None).cast("string"))
     return rows.select("*", *[field(F.col("v"), key).alias(_k(key)) for key in keys])
 
 
@@ -122,15 +127,17 @@ def normalize_client_ips(values: DataFrame) -> DataFrame:
     return observed(out, "client_ips")
 
 
-def parse_log_records(values: DataFrame) -> DataFrame:
+def parse_log_records(values: DataFrame, keep_unframed: bool = False) -> DataFrame:
     """Decode every framed JSON value into a typed entry or an invalid row.
 
     Input: framed values (``source_file, entry_index, json`` and optionally
-    the parsed ``value``); rows without ``json`` are skipped.  Output: one row
-    per value with ``valid``, the fourteen decoded columns (null when
-    invalid) and ``error``.
+    the parsed ``value``).  Output: one row per value with ``valid``, the
+    fourteen decoded columns (null when invalid) and ``error``.  Rows without
+    ``json`` (unframable positions, unreadable objects) are skipped, or with
+    ``keep_unframed`` kept as invalid rows with the framer's error; a
+    ``framed`` column then tells the two kinds apart.
     """
-    rows = with_fields(values).withColumn("_ip_text", as_string(F.col(_k("clientIP"))))
+    rows = with_fields(values, keep_unframed=keep_unframed).withColumn("_ip_text", as_string(F.col(_k("clientIP"))))
     rows = with_canonical_ip(rows, "_ip_text", "client_ip")
     rows = with_start_time(rows, _k("reqStartTime"), "request_start_time")
     country = F.col(_k("countryCode"))
@@ -138,6 +145,8 @@ def parse_log_records(values: DataFrame) -> DataFrame:
     rows = rows.select(
         "source_file",
         "entry_index",
+        F.col("json").isNotNull().alias("framed"),
+        "_frame_error",
         F.col("v").isNotNull().alias("_parsed"),
         is_object(F.col("v")).alias("_object"),
         "client_ip",
@@ -161,7 +170,8 @@ def parse_log_records(values: DataFrame) -> DataFrame:
         F.when(~F.col("_country_ok"), F.lit("countryCode")),
     )
     error = (
-        F.when(~F.col("_parsed"), F.lit("not valid JSON, or an object with a repeated key"))
+        F.when(~F.col("framed"), F.coalesce(F.col("_frame_error"), F.lit("unframable text")))
+        .when(~F.col("_parsed"), F.lit("not valid JSON, or an object with a repeated key"))
         .when(~F.col("_object"), F.lit("not a JSON object"))
         .when(bad_fields != "", F.concat(F.lit("missing or invalid: "), bad_fields))
     )
@@ -173,5 +183,6 @@ def parse_log_records(values: DataFrame) -> DataFrame:
         else F.when(keep, F.col(c)).alias(c)
         for c in ENTRY_COLUMNS
     ]
-    decoded = rows.select("source_file", "entry_index", "valid", *out, "error")
+    extra = ["framed"] if keep_unframed else []
+    decoded = rows.select("source_file", "entry_index", "valid", *out, "error", *extra)
     return observed(decoded, "log_records", F.sum(F.col("valid").cast("int")).alias("valid"))

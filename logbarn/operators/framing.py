@@ -12,8 +12,9 @@ Framing runs in two tiers:
   array (a line containing ``,0]`` itself is sent to the second tier).  Objects
   whose non-blank lines all pass are framed without leaving the JVM: entry
   ``i`` is the ``i``-th non-blank line.
-* The remaining objects (values spread over lines, two values on a line,
-  invalid text) are framed exactly in Python with ``json.JSONDecoder``.  The
+* From an object's first irregular line on (values spread over lines, two
+  values on a line, invalid text) the rest of the object is framed exactly
+  in Python with ``json.JSONDecoder``.  The
   first position that does not start a valid JSON value yields one error row,
   and nothing after it is framed.
 
@@ -106,11 +107,12 @@ def frame_text(text: str) -> list[tuple[int, str | None, str | None]]:
 def _frame_objects(pdf: pd.DataFrame) -> pd.DataFrame:
     pdf = pdf.sort_values("line_no")
     name = pdf["source_file"].iloc[0]
+    base = int(pdf["base"].dropna().iloc[0]) if pdf["base"].notna().any() else 0
     rows = frame_text("\n".join(pdf["text"].tolist()))
     return pd.DataFrame(
         {
             "source_file": [name] * len(rows),
-            "entry_index": pd.array([r[0] for r in rows], dtype="Int64"),
+            "entry_index": pd.array([base + r[0] for r in rows], dtype="Int64"),
             "json": [r[1] for r in rows],
             "error": [r[2] for r in rows],
         }
@@ -146,22 +148,26 @@ def frame_json_values(text_lines: DataFrame) -> DataFrame:
     )
     ok, value = _single_object(F.col("text"))
     lines = lines.withColumn("blank", F.col("text") == "").withColumn("simple", ok).withColumn("value", value)
+    irregular = ~F.col("blank") & ~F.col("simple")
     lines = lines.withColumn(
         "entry_index", F.sum(F.when(~F.col("blank"), 1).otherwise(0)).over(by_line) - 1
-    ).withColumn(
-        "complex", F.max(F.when(~F.col("blank") & ~F.col("simple"), 1).otherwise(0)).over(whole)
-    )
+    ).withColumn("first_irregular", F.min(F.when(irregular, F.col("line_no"))).over(whole))
+    before = F.col("first_irregular").isNull() | (F.col("line_no") < F.col("first_irregular"))
 
-    simple = lines.where((F.col("complex") == 0) & ~F.col("blank")).select(
+    simple = lines.where(before & ~F.col("blank")).select(
         "source_file",
         F.col("entry_index").cast("bigint"),
         F.col("text").alias("json"),
         F.lit(None).cast("string").alias("error"),
         "value",
     )
+    # From its first irregular line on, an object is framed in Python; every
+    # earlier line held one complete value, so framing can start there with
+    # the values counted so far.
     spread = (
-        lines.where(F.col("complex") == 1)
-        .select("source_file", "line_no", F.col("repaired").alias("text"))
+        lines.where(~before)
+        .select("source_file", "line_no", F.col("repaired").alias("text"),
+                F.when(F.col("line_no") == F.col("first_irregular"), F.col("entry_index")).alias("base"))
         .groupBy("source_file")
         .applyInPandas(_frame_objects, FRAMED_SCHEMA)
         .withColumn("value", F.lit(None).cast("variant"))

@@ -1,7 +1,8 @@
 """One decoding pass over a bucket, shared by loads and reports.
 
-Framing and record decoding are the expensive steps of every job, and their
-results are read several times (per-object status, accepted entries, the
+Framing and record decoding are the expensive steps of every job; they run
+once into a single outcomes table (one row per value or framing error), which
+is read several times (per-object status, accepted entries, the
 network seed).  They are therefore materialised once with a reliable
 ``checkpoint`` into the cluster's shared checkpoint folder, which also cuts
 the lineage so a lost executor only recomputes its own partitions of the
@@ -13,6 +14,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from logbarn import session
 from logbarn.operators.decode import parse_log_records
@@ -26,7 +28,7 @@ class DecodedBucket:
     """Frames, records, per-object status and accepted entries of a bucket."""
 
     listed: DataFrame
-    framed: DataFrame
+    framed: DataFrame  # the framer's error rows: unframable positions and unreadable objects
     records: DataFrame
     status: DataFrame
     entries: DataFrame
@@ -45,11 +47,10 @@ def decode_bucket(bucket: LandedBucket, keep: bool = True) -> DecodedBucket:
     materialised once; otherwise every consumer recomputes them.
     """
     listed = bucket.objects_listed()
-    framed = frame_json_values(bucket.text_lines())
+    outcomes = parse_log_records(frame_json_values(bucket.text_lines()), keep_unframed=True)
     if keep:
-        framed = materialize(framed)
-    records = parse_log_records(framed)
-    if keep:
-        records = materialize(records)
+        outcomes = materialize(outcomes)
+    records = outcomes.where(F.col("framed")).drop("framed")
+    framed = outcomes.where(~F.col("framed")).select("source_file", "entry_index", "error")
     status = file_status(listed, framed, records)
     return DecodedBucket(listed, framed, records, status, accepted_entries(records, status))
