@@ -47,7 +47,10 @@ def decode_bucket(bucket: LandedBucket, keep: bool = True) -> DecodedBucket:
     materialised once; otherwise every consumer recomputes them.
     """
     listed = bucket.objects_listed()
-    outcomes = parse_log_records(frame_json_values(bucket.text_lines()), keep_unframed=True)
+    framed_values = frame_json_values(bucket.text_lines())
+    if keep:
+        framed_values = materialize(framed_values)
+    outcomes = parse_log_records(framed_values, keep_unframed=True)
     if keep:
         outcomes = materialize(outcomes)
     records = outcomes.where(F.col("framed")).drop("framed")
