@@ -33,6 +33,20 @@ class DecodedBucket:
     status: DataFrame
     entries: DataFrame
 
+    def restrict(self, names: DataFrame) -> "DecodedBucket":
+        """The decoded results of only the objects named in ``names.source_file``.
+
+        Decoding an object does not depend on the other objects, so a decode of
+        many objects can be committed in several batches.
+        """
+        keep = names.select("source_file").distinct()
+
+        def only(df: DataFrame) -> DataFrame:
+            return df.join(keep, "source_file", "left_semi")
+
+        return DecodedBucket(only(self.listed), only(self.framed), only(self.records), only(self.status),
+                             only(self.entries))
+
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and keep it in the shared checkpoint folder."""

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from logbarn import session
 from logbarn.operators import enrich, star
-from logbarn.plans.decoded import decode_bucket
+from logbarn.plans.decoded import DecodedBucket, decode_bucket
 from logbarn.plans.model import Feeds
 from logbarn.plans.warehouse import Warehouse
 from logbarn.sources.landed import LandedBucket
@@ -50,14 +50,19 @@ def load_batch(
     objects: DataFrame,
     feeds: Feeds | None = None,
     publish: bool = True,
+    decoded: DecodedBucket | None = None,
 ):
     """Decode ``objects`` and write them as the next batch.
 
     Returns ``(batch_id, manifest_rows)``.  With ``publish=False`` the batch
     is staged (dimensions, networks and facts written) but not committed.
+    ``decoded`` may hold an earlier decode covering these objects.
     """
     batch_id = warehouse.next_batch_id()
-    decoded = decode_bucket(bucket.restrict(objects))
+    if decoded is None:
+        decoded = decode_bucket(bucket.restrict(objects))
+    else:
+        decoded = decoded.restrict(objects)
     rows = warehouse.stage_batch(batch_id, decoded)
     seeded = star.seed_asns(current_asns(warehouse, feeds), decoded.entries)
     warehouse.write_asns(seeded)
@@ -110,18 +115,19 @@ def ingest_by_arrival(spark: SparkSession, bucket: LandedBucket, root: str, feed
     Run ``d`` loads the objects that arrived before the end of date ``d`` and
     are not yet in the manifest, so late and redelivered objects load with
     their arrival date.  The number of runs is the number of arrival dates.
+    As a backfill, all pending objects are decoded once up front.
     """
     session.configure(spark)
     warehouse = Warehouse(spark, root)
-    dates = [
-        r["d"]
-        for r in bucket.objects_listed().select(F.to_date("updated_at").alias("d")).distinct().orderBy("d").collect()
-    ]
+    pending = new_objects(bucket, warehouse)
+    # Decode every pending object once; each daily run commits its share.
+    decoded = decode_bucket(bucket.restrict(pending))
+    dates = [r["d"] for r in pending.select(F.to_date("updated_at").alias("d")).distinct().orderBy("d").collect()]
     for d in dates:
         end = F.date_add(F.lit(d), 1)
         todo = new_objects(bucket, warehouse).where(F.col("updated_at") < end.cast("timestamp"))
         if todo.limit(1).count():
-            load_batch(spark, bucket, warehouse, todo, feeds)
+            load_batch(spark, bucket, warehouse, todo, feeds, decoded=decoded)
     if feeds is not None:
         enrich_warehouse(warehouse, feeds)
     return warehouse.manifest()

@@ -72,28 +72,42 @@ class Warehouse:
     def committed_batches(self) -> DataFrame:
         return self.manifest().select("batch_id").distinct()
 
+    def committed_ids(self) -> list[int]:
+        """Committed batch numbers (one per load run, so a short list)."""
+        return sorted(int(r["batch_id"]) for r in self.committed_batches().collect())
+
+    def _committed_rows(self, name: str, schema: str) -> DataFrame:
+        """Rows of a batch-partitioned table from committed batches only.
+
+        The batch numbers are applied as a partition filter, so folders of
+        uncommitted (possibly being rewritten) batches are never read.
+        """
+        ids = self.committed_ids()
+        if not ids:
+            return self.spark.createDataFrame([], schema)
+        try:
+            df = self.spark.read.parquet(f"{self.root}/{name}")
+        except AnalysisException:
+            return self.spark.createDataFrame([], schema)
+        return df.where(F.col("batch_id").isin(ids))
+
     def next_batch_id(self) -> int:
         row = self.manifest().agg(F.max("batch_id").alias("m")).first()
         return 1 if row is None or row["m"] is None else int(row["m"]) + 1
 
     def dimension(self, name: str) -> DataFrame:
         """Rows of a dimension from committed batches."""
-        try:
-            df = self.spark.read.parquet(f"{self.root}/{name}")
-        except AnalysisException:
-            return self.spark.createDataFrame([], DIMENSION_SCHEMAS[name])
         cols = [c.split(" ")[0] for c in DIMENSION_SCHEMAS[name].split(", ")]
-        return df.join(self.committed_batches(), "batch_id", "left_semi").select(*cols)
+        return self._committed_rows(name, DIMENSION_SCHEMAS[name]).select(*cols)
 
     def requests(self) -> DataFrame:
         """Stored fact rows of committed batches, with ``batch_id`` and ``date``."""
-        try:
-            df = self.spark.read.parquet(f"{self.root}/requests")
-        except AnalysisException:
-            return self.spark.createDataFrame(
-                [], "id bigint, source_file string, entry_index bigint, batch_id bigint, date date"
-            )
-        return df.join(self.committed_batches(), "batch_id", "left_semi")
+        return self._committed_rows(
+            "requests", "id bigint, source_file string, entry_index bigint, client_ip bigint, asn bigint, "
+            "country_code string, requests bigint, ipv6 boolean, http2 boolean, cache_state string, "
+            "response_status bigint, response_bytes bigint, response_duration double, request_start_time timestamp, "
+            "url_path bigint, referer bigint, user_agent bigint, batch_id bigint, date date",
+        )
 
     def resolved_requests(self) -> DataFrame:
         """Committed facts with their text values."""
@@ -137,16 +151,23 @@ class Warehouse:
         Raises ``IdCollision`` if a new value's id already names another value.
         """
         entries = decoded.entries
+        held = []
         for name, (entry_col, value_col) in star.DIMENSIONS.items():
             existing = self.dimension(name)
-            new = star.new_dimension_rows(existing, entries, name)
-            clash = new.select("id", F.col(value_col).alias("_v")).join(
-                existing.select("id", F.col(value_col).alias("_old")), "id"
-            ).where(F.col("_v") != F.col("_old"))
-            combined = existing.select(value_col, "id").unionByName(new.select(value_col, "id"))
-            if clash.limit(1).count() or star.check_unique_ids(combined, value_col).limit(1).count():
-                raise IdCollision(f"dimension {name}: an id would name two values")
-            new.write.mode("overwrite").parquet(f"{self.root}/{name}/batch_id={batch_id}")
+            path = f"{self.root}/{name}/batch_id={batch_id}"
+            star.new_dimension_rows(existing, entries, name).write.mode("overwrite").parquet(path)
+            added = self.spark.read.parquet(path)
+            held.append(
+                existing.select(F.lit(name).alias("dim"), "id", F.col(value_col).alias("value"))
+                .unionByName(added.select(F.lit(name).alias("dim"), "id", F.col(value_col).alias("value")))
+            )
+        every = held[0]
+        for h in held[1:]:
+            every = every.unionByName(h)
+        # One check for all four dimensions: an id naming two values stops the batch before its manifest.
+        clash = every.groupBy("dim", "id").agg(F.countDistinct("value").alias("n")).where(F.col("n") > 1)
+        if clash.limit(1).count():
+            raise IdCollision("a dimension id would name two values")
         facts = star.build_requests(entries)
         facts.sortWithinPartitions("date").write.mode("overwrite").partitionBy("date").parquet(
             f"{self.root}/requests/batch_id={batch_id}"
