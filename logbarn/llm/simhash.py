@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .components import connected_components
-from .tables import kept, read_table
+from .tables import kept, read_table, with_row_key, without_rows
 
 #: Points of one bucket that a task holds at once; a larger bucket is split by finer masks.
 BUCKET_POINTS = 1 << 17
@@ -51,16 +51,16 @@ def fingerprint(text: str | None, shingle_words: int = 4, seed: int = 42) -> int
 
 
 def with_fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """``doc_id`` and the signed 64-bit ``fp`` of each row of ``docs``."""
+    """``docs`` with the signed 64-bit fingerprint ``fp`` of each row instead of its text."""
+    names = [c for c in docs.columns if c != "text"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             prints = [fingerprint(x.as_py(), shingle_words) for x in batch.column("text")]
             signed = np.array(prints, np.uint64).view(np.int64)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(signed)], ["doc_id", "fp"])
+            yield pa.RecordBatch.from_arrays([*map(batch.column, names), pa.array(signed)], [*names, "fp"])
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, fp long")
+    return docs.mapInArrow(run, docs.drop("text").schema.add("fp", "long"))
 
 
 @lru_cache(maxsize=4096)
@@ -194,6 +194,18 @@ def _signed(value: int) -> int:
     return value - (1 << 64) if value >> 63 else value
 
 
+def _named_groups(prints: DataFrame, radius: int) -> DataFrame:
+    """``prints`` (doc_id, fp, ...) with ``component_id``, the smallest doc_id reachable."""
+    groups = connected_components(near_links(prints, radius))
+    first = prints.groupBy("fp").agg(F.min("doc_id").alias("least"))
+    member = first.join(groups, first["fp"] == groups["node"], "left").select(
+        F.col("fp").alias("_fp"), "least", F.coalesce("component", "fp").alias("_component")
+    )
+    member = kept(member)
+    names = member.groupBy("_component").agg(F.min("least").alias("component_id"))
+    return prints.join(member.join(names, "_component").drop("least"), F.col("fp") == F.col("_fp")).drop("_fp")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 4, radius: int = 4) -> DataFrame:
     """Group documents whose fingerprints are linked by steps of at most ``radius`` bits.
 
@@ -203,18 +215,23 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, radius: int = 4) ->
     any other; rows with a null doc_id take part but never name a component
     (its id is null if no member has one).  An empty table gives no rows.
     """
-    prints = kept(with_fingerprints(docs, shingle_words))
-    groups = connected_components(near_links(prints, radius))
-    first = prints.groupBy("fp").agg(F.min("doc_id").alias("least"))
-    member = first.join(groups, first["fp"] == groups["node"], "left").select(
-        "fp", "least", F.coalesce("component", "fp").alias("component")
-    )
-    member = kept(member)
-    names = member.groupBy("component").agg(F.min("least").alias("component_id"))
-    named = member.join(names, "component").select(F.col("fp").alias("_fp"), "component_id")
-    return prints.join(named, F.col("fp") == F.col("_fp")).select(
-        "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"
-    )
+    named = _named_groups(kept(with_fingerprints(docs.select("doc_id", "text"), shingle_words)), radius)
+    return named.select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def one_of_each_group(docs: DataFrame, shingle_words: int = 4, radius: int = 4) -> DataFrame:
+    """The rows of ``docs``, all columns unchanged, with only the smallest doc_id of each near-duplicate group.
+
+    Exactly one row of each group stays, also where rows or ids repeat; a null
+    doc_id stays only if the whole group has none.
+    """
+    keyed = with_row_key(docs)
+    prints = kept(with_fingerprints(keyed.select("doc_id", "_key", "_copy", "text"), shingle_words))
+    named = kept(_named_groups(prints, radius))
+    place = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "_key", "_copy")
+    first = named.groupBy("_component").agg(F.min(place).alias("first"))
+    dropped = named.join(first, "_component").where((F.col("first._key") != F.col("_key")) | (F.col("first._copy") != F.col("_copy")))
+    return without_rows(keyed, dropped.select("_key", "_copy"))
 
 
 def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -28,6 +28,50 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+#: Words of 64 bits in the filter of ``possible_members``: its broadcast table never has more rows.
+FILTER_WORDS = 1 << 17
+
+
+def possible_members(df: DataFrame, value: Column, members: DataFrame, into: str) -> DataFrame:
+    """Add boolean ``into``: false only where the 64-bit hash ``value`` is not in the one column of ``members``.
+
+    Spares most rows the shuffle of a join with ``members``.  The bits of all
+    members are gathered in a table of fixed size, which is broadcast; the more
+    members, the more other rows pass, and the join that follows drops them.
+    """
+    hashed = F.xxhash64(members[members.columns[0]])
+    bits = members.select(F.pmod(hashed, F.lit(FILTER_WORDS)).alias("_slot"), F.expr("1L").alias("_one"), hashed.alias("_h"))
+    bits = bits.groupBy("_slot").agg(F.bit_or(F.expr("shiftleft(_one, cast(shiftrightunsigned(_h, 40) % 64 as int))")).alias("_bits"))
+    rows = df.withColumn("_v", F.xxhash64(value))
+    joined = rows.join(F.broadcast(bits), F.pmod(rows["_v"], F.lit(FILTER_WORDS)) == bits["_slot"], "left")
+    found = F.expr("coalesce(shiftright(_bits, cast(shiftrightunsigned(_v, 40) % 64 as int)) & 1L = 1L, false)")
+    return joined.select(*[rows[c] for c in df.columns], found.alias(into))
+
+
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """Add ``_key`` and ``_copy``, which together name one row, also in a later reading of the table.
+
+    ``_key`` is a hash of doc_id and text.  Rows that share one (repeated rows,
+    as a rule) are numbered by ``_copy``; only they are sorted for that.
+    """
+    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
+    repeated = kept(keyed.groupBy("_key").count().where("count > 1").select("_key"))
+    if repeated.isEmpty():
+        return keyed.withColumn("_copy", F.lit(0))
+    marked = possible_members(keyed, F.col("_key"), repeated, "_again")
+    number = F.row_number().over(Window.partitionBy("_key").orderBy("doc_id", "text")) - 1
+    once = marked.where("not _again").withColumn("_copy", F.lit(0))
+    return once.unionByName(marked.where("_again").withColumn("_copy", number)).drop("_again")
+
+
+def without_rows(keyed: DataFrame, dropped: DataFrame) -> DataFrame:
+    """``keyed`` (see ``with_row_key``) without the rows whose _key and _copy are in ``dropped``, and without these columns."""
+    marked = possible_members(keyed, F.col("_key"), dropped.select("_key"), "_maybe")
+    left = marked.where("_maybe").join(dropped, ["_key", "_copy"], "left_anti")
+    columns = [c for c in keyed.columns if c not in ("_key", "_copy")]
+    return marked.where("not _maybe").select(*columns).unionByName(left.select(*columns))
+
+
 def same(left: DataFrame, right: DataFrame, names: Sequence[str]) -> Column:
     """Join condition: equal in every named column, with null equal to null."""
     condition = F.lit(True)

@@ -91,3 +91,11 @@ def test_components_of_a_path_a_star_and_a_ring(spark):
     got = {r.node: r.component for r in connected_components(links).collect()}
     assert set(got.values()) == {0, 1000, 2000}
     assert len(got) == 201 + 300 + 50
+
+
+def test_one_document_of_each_group_stays(spark, docs):
+    rows = [(5, "a b c d e f"), (3, "A b c d e f"), (3, "A b c d e f"), (None, "a b c d e f"), (9, None), (8, ""), (1, "quite another text here"), (None, "z")]
+    table = docs(rows).selectExpr("*", "1 as fp", "2 as component_id")
+    got = simhash.one_of_each_group(table)
+    assert got.columns == table.columns
+    assert sorted((r.doc_id or 0) for r in got.collect()) == [0, 1, 3, 8]
