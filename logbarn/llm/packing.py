@@ -9,17 +9,20 @@ slices follow from running totals and need no loop over windows.
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
-from .tables import kept, read_table, running_total, with_row_key
+from .tables import kept, read_table, running_total, with_row_key, written
 
 WINDOW = 4096
 #: Documents are served in slices of at most this many tokens.
@@ -28,28 +31,57 @@ END_ID = 2
 #: Words whose ids a Python worker remembers; the memory is emptied when it is full.
 KNOWN_WORDS = 400_000
 
+#: Characters beyond the Latin blocks, and one whose small letter has two characters.
+_UNUSUAL = "[^\\x00-\u024f]|\u0130"
+_PRINTED = [*range(33, 127), *range(161, 173), *range(174, 256)]
+#: Byte-level vocabularies write a byte as itself if it is printed, and else as the next character from 256 on.
+_BYTE_SYMBOLS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTED)}
 
-class _Encoder:
-    """Token ids of whole texts as little-endian 32-bit integers.
 
-    The tokenizer never joins text across white space, so ids are looked up
-    word by word and each distinct word is encoded once.
+class _Encoder(dict):
+    """Token ids by word, as little-endian integers of the type ``ids``.
+
+    The tokenizer never joins text across white space, so each distinct word is
+    encoded once.  New words of a byte-level tokenizer that lower-cases and
+    splits by a pattern are cut into its pieces here, because the pieces repeat
+    far more than the words; all others go through the tokenizer whole.
     """
 
     def __init__(self, path: str) -> None:
         from tokenizers import Tokenizer
 
+        super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[bytes, bytes] = {}
+        self.type = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        settings = json.loads(self.tokenizer.to_str())
+        kinds = [x["type"] for x in (settings["normalizer"] or {}).get("normalizers", [])]
+        steps = (settings["pre_tokenizer"] or {}).get("pretokenizers", [])
+        simple = kinds == ["NFC", "Replace", "Lowercase"] and [x["type"] for x in steps] == ["Split", "ByteLevel"] and not steps[1]["use_regex"]
+        self.pattern = regex.compile(steps[0]["pattern"]["Regex"]) if simple else None
+        self.whole = regex.compile("|".join([_UNUSUAL, *(regex.escape(x["content"]) for x in settings["added_tokens"])]))
+        self.pieces: dict[str, bytes] = {}
+
+    def __missing__(self, raw: bytes) -> bytes:
+        word = raw.decode()
+        if not self.pattern or self.whole.search(word):
+            found = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, self.type).tobytes()
+        else:
+            found = b"".join([self.pieces.get(p) or self.piece(p) for p in self.pattern.findall(word.lower())])
+        self[raw] = found
+        return found
+
+    def piece(self, piece: str) -> bytes:
+        symbols = piece if piece.isascii() and piece.isprintable() else piece.encode().decode("latin-1").translate(_BYTE_SYMBOLS)
+        found = np.array([t.id for t in self.tokenizer.model.tokenize(symbols)], self.type).tobytes()
+        self.pieces[piece] = found
+        return found
 
     def ids(self, text: str | None) -> bytes:
-        words = (text or "").encode().split()
-        if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
-        new = [w for w in set(words) if w not in self.known]
-        for word, coded in zip(new, self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)):
-            self.known[word] = np.array(coded.ids, "<u4").tobytes()
-        return b"".join(map(self.known.__getitem__, words)) + END_ID.to_bytes(4, "little")
+        """All ids of a text and its end mark."""
+        for known in (self, self.pieces):
+            if len(known) > KNOWN_WORDS:
+                known.clear()
+        return b"".join(map(self.__getitem__, (text or "").encode().split())) + END_ID.to_bytes(self.type.itemsize, "little")
 
 
 @cache
@@ -58,16 +90,20 @@ def encoder(path: str) -> _Encoder:
     return _Encoder(path)
 
 
-def token_counts(docs: DataFrame, tokenizer: str) -> DataFrame:
-    """``docs`` with ``n_tokens`` (the end mark included) instead of text."""
+def with_ids(docs: DataFrame, tokenizer: str) -> DataFrame:
+    """``docs`` with ``coded`` (all ids, in the encoder's integer type) and ``n_tokens`` (the end mark included) instead of text."""
     names = [c for c in docs.columns if c != "text"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = encoder(tokenizer)
         for batch in batches:
-            counts = [len(encoder(tokenizer).ids(x.as_py())) // 4 for x in batch.column("text")]
-            yield pa.RecordBatch.from_arrays([*map(batch.column, names), pa.array(counts, pa.int64())], [*names, "n_tokens"])
+            for i in range(0, batch.num_rows, 512):
+                rows = batch.slice(i, 512)
+                coded = [known.ids(x.as_py()) for x in rows.column("text")]
+                counts = pa.array([len(x) // known.type.itemsize for x in coded], pa.int64())
+                yield pa.RecordBatch.from_arrays([*map(rows.column, names), pa.array(coded, pa.binary()), counts], [*names, "coded", "n_tokens"])
 
-    return docs.mapInArrow(run, docs.drop("text").schema.add("n_tokens", "long"))
+    return docs.mapInArrow(run, docs.drop("text").schema.add("coded", "binary").add("n_tokens", "long"))
 
 
 def layout(counts: DataFrame, weights: DataFrame | None = None, window: int = WINDOW, slice_tokens: int = SLICE) -> DataFrame:
@@ -114,28 +150,27 @@ def pack(docs: DataFrame, tokenizer: str, weights: DataFrame | None = None, wind
     mark; documents without a source form a queue of their own; repeated rows
     are packed as often as they occur; an empty table gives no rows.
     """
-    keyed = with_row_key(docs.select("doc_id", "text", "source"))
-    counts = kept(token_counts(keyed.select("_key", "_copy", "source", "text"), tokenizer))
+    coded = written(with_ids(with_row_key(docs.select("doc_id", "text", "source")), tokenizer), "ids")
+    counts = kept(coded.select("_key", "_copy", "source", "n_tokens"))
     pieces = layout(counts, weights, window).groupBy(F.col("_key").alias("_k"), F.col("_copy").alias("_c")).agg(
         F.collect_list(F.struct("start", "length", "sequence_id", "offset")).alias("pieces")
     )
-    joined = keyed.join(pieces, (keyed["_key"] == pieces["_k"]) & (keyed["_copy"] == pieces["_c"])).select("doc_id", "text", "pieces")
+    joined = coded.join(pieces, (coded["_key"] == pieces["_k"]) & (coded["_copy"] == pieces["_c"])).select("doc_id", "coded", "n_tokens", "pieces")
     numbers = ["start", "length", "doc_tokens", "sequence_id", "offset"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kind = encoder(tokenizer).type
         for batch in batches:
             for i in range(0, batch.num_rows, 256):
                 rows = batch.slice(i, 256)
-                of, columns, parts = [], {n: [] for n in numbers}, []
-                for row, (text, places) in enumerate(zip(rows.column("text"), rows.column("pieces"))):
-                    ids = encoder(tokenizer).ids(text.as_py())
-                    for piece in places.as_py():
-                        of.append(row)
-                        parts.append(ids[4 * piece["start"] : 4 * (piece["start"] + piece["length"])])
-                        for n in numbers:
-                            columns[n].append(len(ids) // 4 if n == "doc_tokens" else piece[n])
-                arrays = [pa.array(columns[n], pa.int64()) for n in numbers]
-                yield pa.RecordBatch.from_arrays([rows.column("doc_id").take(pa.array(of, pa.int64())), *arrays, pa.array(parts, pa.binary())], ["doc_id", *numbers, "ids"])
+                lists = rows.column("pieces")
+                flat, of = lists.flatten(), pc.list_parent_indices(lists)
+                start, length, sequence, offset = (flat.field(k) for k in range(4))
+                ids = [np.frombuffer(x.as_py(), kind).astype("<u4").tobytes() for x in rows.column("coded")]
+                places = zip(of.to_pylist(), start.to_pylist(), length.to_pylist())
+                parts = pa.array([ids[row][4 * at : 4 * (at + n)] for row, at, n in places], pa.binary())
+                arrays = [rows.column("doc_id").take(of), start, length, rows.column("n_tokens").take(of), sequence, offset, parts]
+                yield pa.RecordBatch.from_arrays(arrays, ["doc_id", *numbers, "ids"])
 
     schema = StructType([docs.schema["doc_id"], *[StructField(n, LongType()) for n in numbers], StructField("ids", BinaryType())])
     return joined.mapInArrow(run, schema)
