@@ -34,9 +34,8 @@ def propagate(rows: DataFrame, links: list[str], shards: int, rounds: int = ROUN
     large = large.select("_group", F.ceil(F.col("count") * shards / total).alias("_blocks"))
     blocks = F.pmod(F.xxhash64("_key", "_copy"), F.coalesce("_blocks", F.lit(1)))
     start = F.pmod(F.pmod(F.xxhash64(first), F.lit(shards)) + blocks, F.lit(shards)).cast("int")
-    state = rows.join(F.broadcast(large), first == F.col("_group"), "left").withColumn("shard", start).drop("_group", "_blocks")
+    state = kept(rows.join(F.broadcast(large), first == F.col("_group"), "left").withColumn("shard", start).drop("_group", "_blocks"))
     for turn in range(rounds):
-        state = kept(state)
         wanted = state.withColumn("_votes", F.lit(1).cast("long")).withColumn("_to", F.col("shard"))
         for link in links:
             votes = state.where(F.col(link).isNotNull()).groupBy(link, "shard").count()
@@ -46,7 +45,8 @@ def propagate(rows: DataFrame, links: list[str], shards: int, rounds: int = ROUN
             better = F.coalesce(F.col("_best.count") > F.col("_votes"), F.lit(False))
             wanted = wanted.withColumn("_to", F.when(better, F.col("_best.shard")).otherwise(F.col("_to")))
             wanted = wanted.withColumn("_votes", F.when(better, F.col("_best.count")).otherwise(F.col("_votes"))).drop("_value", "_best")
-        sizes = dict(state.groupBy("shard").count().collect())
+        wanted = kept(wanted)
+        sizes = dict(wanted.groupBy("shard").count().collect())
         asked = dict(wanted.where("_to <> shard").groupBy("_to").count().collect())
         if not asked:
             break
