@@ -76,7 +76,7 @@ def _rfc2822_epoch(g: Column) -> Column:
 
     weekday, day, month, year_text = part(1), part(2), F.lower(part(3)), part(4)
     hour, minute, second_text, zone = part(5), part(6), part(7), F.lower(part(8))
-    year = year_text.cast("int")
+    year = year_text.try_cast("int")
     year = (
         F.when(F.length(year_text) == 2, F.when(year < 50, year + 2000).otherwise(year + 1900))
         .when(F.length(year_text) == 3, year + 1900)

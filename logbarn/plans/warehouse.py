@@ -52,17 +52,19 @@ class Warehouse:
 
     # -- reading -------------------------------------------------------------
 
-    def _read(self, name: str, schema: str) -> DataFrame:
+    def _stored(self, name: str) -> DataFrame | None:
+        """The table ``name``, or None if it has no files yet; any other failure to read it is raised."""
         try:
             return self.spark.read.parquet(f"{self.root}/{name}")
-        except AnalysisException:
-            return self.spark.createDataFrame([], schema)
+        except AnalysisException as error:
+            if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                raise
+            return None
 
     def manifest(self) -> DataFrame:
         """Every committed manifest row."""
-        try:
-            df = self.spark.read.parquet(f"{self.root}/manifest")
-        except AnalysisException:
+        df = self._stored("manifest")
+        if df is None:
             return self.spark.createDataFrame([], MANIFEST_SCHEMA)
         return df.select(
             F.col("batch_id").cast("bigint").alias("batch_id"),
@@ -85,9 +87,8 @@ class Warehouse:
         ids = self.committed_ids()
         if not ids:
             return self.spark.createDataFrame([], schema)
-        try:
-            df = self.spark.read.parquet(f"{self.root}/{name}")
-        except AnalysisException:
+        df = self._stored(name)
+        if df is None:
             return self.spark.createDataFrame([], schema)
         return df.where(F.col("batch_id").isin(ids))
 
@@ -120,9 +121,8 @@ class Warehouse:
         )
 
     def asn_versions(self) -> list[int]:
-        try:
-            df = self.spark.read.parquet(f"{self.root}/autonomous_systems")
-        except AnalysisException:
+        df = self._stored("autonomous_systems")
+        if df is None:
             return []
         return sorted(r["version"] for r in df.select("version").distinct().collect())
 
@@ -148,14 +148,17 @@ class Warehouse:
         """Write a batch's new dimension rows and its facts; return its manifest rows.
 
         Nothing becomes visible until ``publish_batch`` writes the manifest.
+        A batch committed before keeps the dimension rows it gave and only adds
+        to them; its facts are replaced.
         Raises ``IdCollision`` if a new value's id already names another value.
         """
         entries = decoded.entries
+        mode = "append" if batch_id in self.committed_ids() else "overwrite"
         held = []
         for name, (entry_col, value_col) in star.DIMENSIONS.items():
             existing = self.dimension(name)
             path = f"{self.root}/{name}/batch_id={batch_id}"
-            star.new_dimension_rows(existing, entries, name).write.mode("overwrite").parquet(path)
+            star.new_dimension_rows(existing, entries, name).write.mode(mode).parquet(path)
             added = self.spark.read.parquet(path)
             held.append(
                 existing.select(F.lit(name).alias("dim"), "id", F.col(value_col).alias("value"))

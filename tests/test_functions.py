@@ -81,7 +81,8 @@ def test_start_times(spark):
     assert _time_rows(spark, ['"01 Jul 2024 10:00:00 EST"', '"2024"', '-5']) == [
         dt.datetime(2024, 7, 1, 15, 0), dt.datetime(1970, 1, 1, 0, 33, 44), dt.datetime(1969, 12, 31, 23, 59, 55)]
     bad = ['"2024-01-29T10:00:00"', '"2024-01-29"', '1706522400.5', '"Tue, 29 Jan 2024 10:00:00 GMT"',
-           '1706522400000', '"2024-01-29T10:00:60Z"', 'null', 'true', '"29 Jan 2024 10:00:00"', '"32 Jan 2024 10:00:00 GMT"']
+           '1706522400000', '"2024-01-29T10:00:60Z"', 'null', 'true', '"29 Jan 2024 10:00:00"', '"32 Jan 2024 10:00:00 GMT"',
+           '"1 Jan 99999999999 00:00:00 GMT"']
     assert _time_rows(spark, bad) == [None] * len(bad)
 
 

@@ -5,6 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from logbarn import session
+from logbarn.plans.decoded import decode_bucket
 from logbarn.plans import ingest, loads
 from logbarn.plans.model import Feeds, load_model
 from logbarn.plans.warehouse import Warehouse
@@ -40,6 +41,17 @@ def test_load_integrity_and_rerun(spark, data_dir):
     assert stored.exceptAll(direct).count() == 0 and direct.exceptAll(stored).count() == 0
 
 
+def test_same_batch_committed_twice(spark, data_dir):
+    decoded = decode_bucket(LandedBucket.read(spark, _folder(data_dir)))
+    wh = Warehouse(spark, session.new_work_dir(spark, "test-warehouse"))
+    wh.commit_batch(1, decoded)
+    names = ["client_ips", "paths", "referers", "user_agents"]
+    before = [wh.requests().count(), *[sorted(wh.dimension(n).collect()) for n in names]]
+    wh.commit_batch(1, decoded)
+    assert [wh.requests().count(), *[sorted(wh.dimension(n).collect()) for n in names]] == before
+    assert before[0] > 0 and all(before[1:])
+
+
 def test_reports_from_warehouse_match_model(spark, data_dir):
     folder = _folder(data_dir)
     summary = loads.weekly_summary(spark, folder)
