@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Iterator
 from functools import cache
 
@@ -31,20 +32,27 @@ END_ID = 2
 #: Words whose ids a Python worker remembers; the memory is emptied when it is full.
 KNOWN_WORDS = 400_000
 
-#: Characters beyond the Latin blocks, and one whose small letter has two characters.
-_UNUSUAL = "[^\\x00-\u024f]|\u0130"
+#: Ends each piece of a word where many are encoded together; words that hold it are encoded alone.
+_STOP = "\x01"
+#: Anything but printed characters of the Latin blocks, and one whose small letter has two characters.
+_UNUSUAL = "[^!-~\u00a1-\u024f]|\u0130"
 _PRINTED = [*range(33, 127), *range(161, 173), *range(174, 256)]
 #: Byte-level vocabularies write a byte as itself if it is printed, and else as the next character from 256 on.
-_BYTE_SYMBOLS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTED)}
+_BYTE_OF = {256 + i: b for i, b in enumerate(b for b in range(256) if b not in _PRINTED)}
+
+
+def strings(column: pa.Array) -> list[str]:
+    """The values as Python strings, several times faster than by ``to_pylist``."""
+    return column.to_numpy(zero_copy_only=False).tolist()
 
 
 class _Encoder(dict):
-    """Token ids by word, as little-endian integers of the type ``ids``.
+    """Token ids by word, as little-endian integers of the type ``type``.
 
     The tokenizer never joins text across white space, so each distinct word is
-    encoded once.  New words of a byte-level tokenizer that lower-cases and
-    splits by a pattern are cut into its pieces here, because the pieces repeat
-    far more than the words; all others go through the tokenizer whole.
+    encoded once.  The new words of many texts are encoded together if the
+    tokenizer is byte-level, lower-cases, splits by a pattern and marks the
+    ends of pieces in its vocabulary; all others go through it one by one.
     """
 
     def __init__(self, path: str) -> None:
@@ -57,31 +65,58 @@ class _Encoder(dict):
         kinds = [x["type"] for x in (settings["normalizer"] or {}).get("normalizers", [])]
         steps = (settings["pre_tokenizer"] or {}).get("pretokenizers", [])
         simple = kinds == ["NFC", "Replace", "Lowercase"] and [x["type"] for x in steps] == ["Split", "ByteLevel"] and not steps[1]["use_regex"]
-        self.pattern = regex.compile(steps[0]["pattern"]["Regex"]) if simple else None
-        self.whole = regex.compile("|".join([_UNUSUAL, *(regex.escape(x["content"]) for x in settings["added_tokens"])]))
-        self.pieces: dict[str, bytes] = {}
-
-    def __missing__(self, raw: bytes) -> bytes:
-        word = raw.decode()
-        if not self.pattern or self.whole.search(word):
-            found = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, self.type).tobytes()
-        else:
-            found = b"".join([self.pieces.get(p) or self.piece(p) for p in self.pattern.findall(word.lower())])
-        self[raw] = found
-        return found
-
-    def piece(self, piece: str) -> bytes:
-        symbols = piece if piece.isascii() and piece.isprintable() else piece.encode().decode("latin-1").translate(_BYTE_SYMBOLS)
-        found = np.array([t.id for t in self.tokenizer.model.tokenize(symbols)], self.type).tobytes()
-        self.pieces[piece] = found
-        return found
-
-    def ids(self, text: str | None) -> bytes:
-        """All ids of a text and its end mark."""
-        for known in (self, self.pieces):
-            if len(known) > KNOWN_WORDS:
-                known.clear()
-        return b"".join(map(self.__getitem__, (text or "").encode().split())) + END_ID.to_bytes(self.type.itemsize, "little")
+        added = [x["content"] for x in settings["added_tokens"]]
+        self.whole = "|".join([_UNUSUAL, *map(re.escape, added)])
+        self.together = None
+        if simple and settings["model"].get("end_of_word_suffix"):
+            self.pieces = regex.compile(steps[0]["pattern"]["Regex"]).findall
+            self._read_vocabulary(settings["model"], set(added))
+
+    def _read_vocabulary(self, model: dict, added: set[str]) -> None:
+        import tiktoken
+
+        ranks, suffix = {}, model["end_of_word_suffix"]
+        for token, number in model["vocab"].items():
+            if token not in added:
+                body = token.removesuffix(suffix).translate(_BYTE_OF).encode("latin-1")
+                ranks[body + _STOP.encode() * token.endswith(suffix)] = number
+        # ids follow the order of merges, so they serve as ranks
+        self.together = tiktoken.Encoding("words", pat_str=f"[^{_STOP}]+{_STOP}", mergeable_ranks=ranks, special_tokens={})
+        self.between = ranks[f" {_STOP}".encode()]
+
+    def learn(self, words: list[str]) -> None:
+        """Remember the ids of ``words``."""
+        column = pa.array(words, pa.string())
+        alone = pc.match_substring_regex(column, self.whole) if self.together else pa.array([True] * len(words), pa.bool_())
+        for word in strings(column.filter(alone)):
+            self[word] = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, self.type).tobytes()
+        column = column.filter(pc.invert(alone))
+        if len(column):
+            # a word of letters alone is one piece
+            marked = [w + _STOP if w.isalpha() else "".join([p + _STOP for p in self.pieces(w)]) for w in strings(pc.utf8_lower(column))]
+            ids = self.together.encode_to_numpy(f" {_STOP}".join(marked))
+            size, ends = self.type.itemsize, np.flatnonzero(ids == self.between)
+            starts = (np.concatenate(([0], ends + 1)) * size).tolist()
+            ends = (np.concatenate((ends, [len(ids)])) * size).tolist()
+            coded = ids.astype(self.type).tobytes()
+            self.update((word, coded[start:end]) for word, start, end in zip(strings(column), starts, ends, strict=True))
+
+    def ids(self, texts: pa.Array) -> list[bytes]:
+        """For each text all of its ids and an end mark; a null text has only the end mark."""
+        if len(self) > KNOWN_WORDS:
+            self.clear()
+        split = pc.ascii_split_whitespace(texts.cast(pa.large_string()).fill_null(""))
+        coded = split.flatten().dictionary_encode()
+        words = strings(coded.dictionary)
+        self.learn([word for word in words if word not in self])
+        found = pa.array(map(self.__getitem__, words), pa.large_binary()).take(coded.indices)
+        end = END_ID.to_bytes(self.type.itemsize, "little")
+        if not len(found):
+            return [end] * len(texts)
+        _, offsets, data = found.buffers()
+        counts = pc.list_value_length(split).to_numpy()
+        bounds = np.frombuffer(offsets, np.int64)[np.concatenate(([0], np.cumsum(counts)))].tolist()
+        return [data[start:stop].to_pybytes() + end for start, stop in zip(bounds, bounds[1:])]
 
 
 @cache
@@ -97,9 +132,9 @@ def with_ids(docs: DataFrame, tokenizer: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = encoder(tokenizer)
         for batch in batches:
-            for i in range(0, batch.num_rows, 512):
-                rows = batch.slice(i, 512)
-                coded = [known.ids(x.as_py()) for x in rows.column("text")]
+            for i in range(0, batch.num_rows, 1000):
+                rows = batch.slice(i, 1000)
+                coded = known.ids(rows.column("text"))
                 counts = pa.array([len(x) // known.type.itemsize for x in coded], pa.int64())
                 yield pa.RecordBatch.from_arrays([*map(rows.column, names), pa.array(coded, pa.binary()), counts], [*names, "coded", "n_tokens"])
 
