@@ -74,8 +74,11 @@ def with_fields(values: DataFrame, keys=LOG_KEYS, keep_unframed: bool = False) -
 
 
 def object_values(values: DataFrame, keys=LOG_KEYS) -> DataFrame:
-    """Framed rows holding a JSON object, with parsed fields (see ``with_fields``)."""
-    return with_fields(values, keys).where(is_object(F.col("v")))
+    """Framed rows holding a JSON object, with parsed fields (see ``with_fields``).
+
+    An object with a repeated key has no parsed form; it keeps its row, with null fields.
+    """
+    return with_fields(values, keys).where(F.ltrim("json").startswith("{"))
 
 
 def _counter(key: str) -> Column:

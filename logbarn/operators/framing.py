@@ -140,7 +140,7 @@ def frame_json_values(text_lines: DataFrame) -> DataFrame:
     whole = Window.partitionBy("source_file")
     lines = (
         text_lines.where(F.col("error").isNull())
-        .select("source_file", "line_no", "line")
+        .select("source_file", "line_no", F.coalesce("line", F.lit("")).alias("line"))
         .withColumn("_prev", F.lag("line_no").over(by_line))
         .where(F.col("_prev").isNull() | (F.col("_prev") != F.col("line_no")))
         .withColumn("repaired", repair_trailing_comma(F.col("line")))

@@ -161,7 +161,10 @@ def resolved_requests(entries: DataFrame) -> DataFrame:
 def resolve_requests(
     requests: DataFrame, client_ips: DataFrame, paths: DataFrame, referers: DataFrame, user_agents: DataFrame
 ) -> DataFrame:
-    """Stored facts joined back to their four dimensions (ids to text)."""
+    """Stored facts joined back to their four dimensions (ids to text).
+
+    The partition column ``date`` is carried along, so that a later filter on it skips folders.
+    """
     out = requests
     for dim, fact_col, value_col in (
         (client_ips, "client_ip", "client_ip"),
@@ -172,4 +175,4 @@ def resolve_requests(
         d = dim.select(F.col("id").alias(f"_{fact_col}_id"), F.col(value_col).alias(f"_{fact_col}_text"))
         out = out.join(d, out[fact_col] == d[f"_{fact_col}_id"], "left").drop(fact_col, f"_{fact_col}_id")
         out = out.withColumnRenamed(f"_{fact_col}_text", fact_col)
-    return out.select(*RESOLVED_COLUMNS)
+    return out.select(*RESOLVED_COLUMNS, "date")

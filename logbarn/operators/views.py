@@ -42,6 +42,7 @@ def request_details(requests: DataFrame, asns: DataFrame, keep=()) -> DataFrame:
     """
     names = asns.select(F.col("asn").alias("_asn"), F.col("name").alias("asn_name"))
     joined = requests.join(names, requests["asn"] == names["_asn"], "left")
+    date = F.col("date") if "date" in requests.columns else F.to_date("request_start_time")
     return joined.select(
         F.col("response_status").alias("status"),
         "client_ip",
@@ -56,7 +57,7 @@ def request_details(requests: DataFrame, asns: DataFrame, keep=()) -> DataFrame:
         "url_path",
         "referer",
         "user_agent",
-        F.to_date("request_start_time").alias("date"),
+        date.alias("date"),
         *keep,
     )
 

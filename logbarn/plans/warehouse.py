@@ -61,11 +61,18 @@ class Warehouse:
                 raise
             return None
 
+    def _finished(self, name: str) -> list[str]:
+        """The batch folders of table ``name`` that hold Spark's mark of a finished write."""
+        marks = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}/batch_id=*/_SUCCESS")
+        files = marks.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        return [mark.getPath().getParent().toString() for mark in files.globStatus(marks) or []]
+
     def manifest(self) -> DataFrame:
-        """Every committed manifest row."""
-        df = self._stored("manifest")
-        if df is None:
+        """Every committed manifest row; a manifest whose write did not finish does not count."""
+        finished = self._finished("manifest")
+        if not finished:
             return self.spark.createDataFrame([], MANIFEST_SCHEMA)
+        df = self.spark.read.option("basePath", f"{self.root}/manifest").parquet(*finished)
         return df.select(
             F.col("batch_id").cast("bigint").alias("batch_id"),
             "source_file", "status", "entries", "first_bad_index", "error",
@@ -191,7 +198,12 @@ class Warehouse:
         manifest_rows.drop("batch_id").write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path).select(F.lit(batch_id).cast("bigint").alias("batch_id"), "*")
 
-    def commit_batch(self, batch_id: int, decoded: DecodedBucket) -> DataFrame:
-        """Dimensions, then facts, then manifest for one batch; returns the manifest rows."""
+    def commit_batch(self, batch_id: int, decoded: DecodedBucket, asns: DataFrame | None = None) -> DataFrame:
+        """Dimensions, facts, networks, then manifest for one batch; returns the manifest rows.
+
+        ``asns`` is the network table to start from if the warehouse has none yet.
+        """
         rows = self.stage_batch(batch_id, decoded)
+        known = self.autonomous_systems() if self.asn_versions() else asns
+        self.write_asns(star.seed_asns(known, decoded.entries))
         return self.publish_batch(batch_id, rows)

@@ -66,6 +66,8 @@ def shared_dir(spark: SparkSession) -> str:
     if configured:
         spark.sparkContext.setCheckpointDir(configured)
         return jsc.sc().getCheckpointDir().get()
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     local = tempfile.mkdtemp(prefix="logbarn-")
     spark.sparkContext.setCheckpointDir(local)
     return jsc.sc().getCheckpointDir().get()

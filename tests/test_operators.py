@@ -6,7 +6,7 @@ import random
 from pyspark.sql import functions as F
 
 from logbarn.operators import approx, enrich, reports, sessions, views
-from logbarn.operators.decode import parse_log_records
+from logbarn.operators.decode import normalize_flags, parse_log_records
 from logbarn.operators.framing import frame_json_values
 from logbarn.operators.gate import file_status
 
@@ -193,3 +193,11 @@ def test_sketches_within_bounds(spark):
         ds = sorted(x[3] for x in rows if x[0] == r.date)
         for q, v in ((0.5, r.p50), (0.95, r.p95), (0.99, r.p99)):
             assert v in ds and abs(ds.index(v) + 1 - q * len(ds)) <= 0.01 * len(ds) + 1
+
+
+def test_repeated_keys_and_null_lines_keep_their_object(spark):
+    # made-up lines: a repeated key, an entry over two lines, and a null line after it
+    lines = [("a", 0, '{"isH2":1,"isH2":0}'), ("a", 1, '{"isH2":'), ("a", 2, "1}"), ("a", 3, None), ("a", 4, '{"isH2":0}')]
+    text = spark.createDataFrame([(*r, None) for r in lines], "source_file string, line_no bigint, line string, error string")
+    rows = normalize_flags(frame_json_values(text)).collect()
+    assert {r.entry_index: r.http2 for r in rows} == {0: None, 1: True, 2: False}

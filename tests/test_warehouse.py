@@ -1,10 +1,12 @@
 """Loads over the smallest landed tables: integrity, idempotent reruns and batch/one-shot agreement."""
 
 import os
+import re
 
 from pyspark.sql import functions as F
 
 from logbarn import session
+from logbarn.operators import views
 from logbarn.plans.decoded import decode_bucket
 from logbarn.plans import ingest, loads
 from logbarn.plans.model import Feeds, load_model
@@ -50,6 +52,14 @@ def test_same_batch_committed_twice(spark, data_dir):
     wh.commit_batch(1, decoded)
     assert [wh.requests().count(), *[sorted(wh.dimension(n).collect()) for n in names]] == before
     assert before[0] > 0 and all(before[1:])
+    unknown = wh.requests().join(wh.autonomous_systems(), "asn", "left_anti")
+    assert unknown.count() == 0
+    recent = views.recent_requests(views.request_details(wh.resolved_requests(), wh.autonomous_systems()), "2024-03-31 00:00:00")
+    plan = recent._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^\]]*date#\d+ >= ", plan)
+    # a manifest without the mark of a finished write is not committed
+    wh.manifest().drop("batch_id").write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{wh.root}/manifest/batch_id=2")
+    assert wh.committed_ids() == [1]
 
 
 def test_reports_from_warehouse_match_model(spark, data_dir):
