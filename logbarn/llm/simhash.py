@@ -92,6 +92,8 @@ def link_points(points: np.ndarray, mask: int, radius: int) -> list[tuple[np.nda
     if len(points) == 2:
         return []
     if len(points) > DIRECT_POINTS:
+        if mask in finer_masks(mask, radius):  # too few bits are free to split the points any further
+            return dense_links(points, radius)
         links = []
         for finer in finer_masks(mask, radius):
             for run in equal_runs(points, finer):
@@ -114,6 +116,25 @@ def link_points(points: np.ndarray, mask: int, radius: int) -> list[tuple[np.nda
     return links
 
 
+def dense_links(points: np.ndarray, radius: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The links of ``link_points``, from comparing all points in blocks of at most ``DIRECT_POINTS`` ** 2 pairs."""
+    links, unseen = [], points
+    rows = max(DIRECT_POINTS**2 // len(points), 1)
+    while len(unseen):
+        first, unseen = unseen[:1], unseen[1:]
+        edge, group = [first], []
+        while edge:
+            part = edge.pop()
+            near = (np.bitwise_count(part[:, None] ^ unseen[None, :]) <= radius).any(axis=0)
+            found, unseen = unseen[near], unseen[~near]
+            group.append(found)
+            edge += [found[i : i + rows] for i in range(0, len(found), rows)]
+        members = np.concatenate(group)
+        if len(members):
+            links.append((members, np.repeat(first, len(members))))
+    return links
+
+
 def equal_runs(points: np.ndarray, mask: int) -> Iterator[np.ndarray]:
     """The points grouped by their masked bits; groups of one are left out."""
     keys = points & np.uint64(mask)

@@ -83,6 +83,19 @@ def test_large_buckets_are_split_by_finer_masks(spark):
     assert {k: want[k] for k in label[100]} == label[100]
 
 
+def test_a_dense_bucket_is_linked_exactly():
+    rng = np.random.default_rng(8)
+    free = [0, 3, 9, 14, 20, 21, 33, 40, 41, 50, 58, 60, 61, 62, 63]
+    # two sets of 1,000 values that differ from each other in the last five bits, and no value of one is near the other
+    low = [sum(1 << free[k] for k in range(10) if v >> k & 1) for v in rng.permutation(1024)[:1000]]
+    points = np.array(sorted(low + [v | sum(1 << b for b in free[10:]) for v in low]), np.uint64)
+    mask = (1 << 64) - 1 - sum(1 << b for b in free)
+    links = simhash.link_points(points, mask, 4)
+    first = {int(a): int(b) for part in links for a, b in zip(*part)}
+    assert len(first) == 1998 and len(set(first.values())) == 2
+    assert all(first[int(p)] >> 63 == int(p) >> 63 for p in points if int(p) in first)
+
+
 def test_components_of_a_path_a_star_and_a_ring(spark):
     path = [(i, i + 1) for i in range(200)]
     star = [(1000, 1000 + i) for i in range(1, 300)]
