@@ -1,13 +1,13 @@
 """Balanced sharding that keeps linked documents together.
 
 Label propagation: in each round documents move towards the shard where most
-of those they are linked with are, as far as that shard has room.  A last
-step makes the row counts exactly even.
+of those they are linked with are, as far as that shard has room.  Then whole
+groups leave overfull shards, and a last step makes the row counts exactly even.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .tables import kept, read_table, running_total
@@ -16,6 +16,8 @@ SHARDS = 40
 ROUNDS = 4
 #: A shard may exceed its share by this much between rounds.
 SLACK = 0.05
+#: Groups of at least one in so many parts of a shard are placed one by one; their number depends on the shards only.
+PARTS = 64
 
 
 def propagate(rows: DataFrame, links: list[str], shards: int, rounds: int = ROUNDS) -> DataFrame:
@@ -57,6 +59,41 @@ def propagate(rows: DataFrame, links: list[str], shards: int, rounds: int = ROUN
     return state
 
 
+def relieved(rows: DataFrame, link: str, shards: int) -> DataFrame:
+    """``rows`` after whole groups have left overfull shards for shards with room.
+
+    A group is all rows of a shard with the same value of ``link``.  Large
+    groups are placed first, by size: each stays if its shard has room for it,
+    or else goes to the fullest shard that has.  Of the small groups as many
+    leave a shard as it has too much, for the others in proportion to their room.
+    """
+    groups = kept(rows.groupBy(F.col(link).alias("_value"), F.col("shard").alias("_from")).agg(F.count("*").alias("_n")))
+    sizes = dict(groups.groupBy("_from").agg(F.sum("_n")).collect())
+    goal = sum(sizes.values()) // shards
+    room, small, placed = [goal] * shards, [sizes.get(s, 0) for s in range(shards)], []
+    large = groups.where((F.col("_n") > 1) & (F.col("_n") * PARTS >= goal)).orderBy(F.desc("_n"), "_value", "_from").collect()
+    for value, start, n in large:
+        fitting = [s for s in range(shards) if room[s] >= n]
+        to = start if room[start] >= n else min(fitting, key=room.__getitem__) if fitting else max(range(shards), key=room.__getitem__)
+        room[to] -= n
+        small[start] -= n
+        placed.append((value, start, to))
+    excess = [n - max(r, 0) for n, r in zip(small, room)]
+    leaving = [max(e, 0) / n if n else 0.0 for e, n in zip(excess, small)]
+    free = sum(max(-e, 0) for e in excess) or 1
+    bounds = [sum(max(-e, 0) for e in excess[: s + 1]) / free for s in range(shards - 1)]
+
+    def chance(salt: int) -> Column:
+        return F.pmod(F.xxhash64(link, F.lit(salt)), F.lit(1 << 20)) / (1 << 20)
+
+    target = F.size(F.filter(F.array(F.lit(2.0), *map(F.lit, bounds)), lambda b: b <= chance(1)))
+    moved = F.when(chance(0) < F.element_at(F.array(*map(F.lit, leaving)), F.col("shard") + 1), target).otherwise(F.col("shard"))
+    kind = groups.schema["_value"].dataType.simpleString()
+    places = rows.sparkSession.createDataFrame(placed, f"_value {kind}, _from int, _to int")
+    joined = rows.join(F.broadcast(places), rows[link].eqNullSafe(places["_value"]) & (rows["shard"] == places["_from"]), "left")
+    return kept(joined.withColumn("shard", F.coalesce("_to", moved).cast("int")).select(*rows.columns))
+
+
 def evened(rows: DataFrame, link: str, shards: int) -> DataFrame:
     """``rows`` with final ``shard`` and ``slot``: counts differ by one at most, slots run from 0 without gaps.
 
@@ -95,7 +132,8 @@ def shard_rows(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
         "doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"), F.xxhash64(text).alias("same_text")
     )
     rows = kept(rows.withColumn("_key", F.xxhash64("doc_id", "same_text")).withColumn("_copy", F.monotonically_increasing_id()))
-    return evened(propagate(rows, ["same_text"], shards), "same_text", shards).select("doc_id", "size", "text_crc32", "shard", "slot")
+    together = relieved(propagate(rows, ["same_text"], shards), "same_text", shards)
+    return evened(together, "same_text", shards).select("doc_id", "size", "text_crc32", "shard", "slot")
 
 
 def shard_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -30,6 +30,15 @@ def test_even_shards_with_few_cut_groups(spark, docs):
     assert sum(n for k, n in spread.items() if k > 1) <= 12
 
 
+def test_groups_that_fit_stay_whole(spark, docs):
+    rows = [(i, "hot text" if i < 1000 else f"group {(i - 1000) // 90}" if i < 2350 else f"single {i}") for i in range(3000)]
+    text = dict(rows)
+    where = defaultdict(set)
+    for r in sharding.shard_rows(docs(rows), 10).collect():
+        where[text[r.doc_id]].add(r.shard)
+    assert [t for t, found in where.items() if len(found) > 1] == ["hot text"]
+
+
 def test_links_gather_rows_and_empty_table(spark, docs):
     rows = spark.createDataFrame([(i, 0, i // 20, i % 7) for i in range(400)], "_key long, _copy long, a long, b long")
     placed = sharding.propagate(rows, ["a", "b"], 4).collect()
