@@ -2,11 +2,12 @@
 
 Numbers, names and units are replaced by typed placeholders, so a question is
 also found when its values have been changed.  Windows of template words are
-hash-joined, and the values in the placeholders must correspond throughout.
+hash-joined, and the values in the placeholders must correspond.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -147,13 +148,22 @@ def window_filter(windows: DataFrame) -> bytes:
     return joined.tobytes()
 
 
+def agreeing(windows):
+    """Places of the windows in which each item value has the new value that it has most often (its own, if as often)."""
+    if windows is None:
+        return None
+    votes = Counter((p.x, p.y) for w in windows for p in w.pairs)
+    new = dict(sorted(votes, key=lambda p: (votes[p], p[0] == p[1], p)))
+    return [w.at for w in windows if all(new[p.x] == p.y for p in w.pairs)]
+
+
 def contaminated(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE) -> DataFrame:
     """One row for each pair of a document and a benchmark item found in it.
 
     ``docs`` has text and any identifying columns, which are returned with
     item_id and ``coverage``, the share of the item's windows that the document
-    holds.  Windows count only in runs (document and item in step) whose
-    placeholder values correspond one to one.  Null and empty texts and items
+    holds.  In a run (document and item in step) each item value has one new
+    value, which others may share; windows with another value do not count.  Null and empty texts and items
     shorter than one window match nothing; items with equal text are all named.
     """
     names = [c for c in docs.columns if c != "text"]
@@ -164,10 +174,12 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERA
     met = found.join(items, "window")
     pairs = F.filter(F.arrays_zip(F.col("item_slots").alias("x"), F.col("slots").alias("y")), lambda p: p["x"] != 0)
     runs = met.groupBy(*names, "item", (F.col("at") - F.col("item_at")).alias("step")).agg(
-        F.collect_set("item_at").alias("ats"), F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs")
+        F.collect_set(F.struct(F.col("item_at").alias("at"), pairs.alias("pairs"))).alias("windows")
     )
-    one_to_one = " and ".join(f"size(array_distinct(transform(pairs, p -> p.{side}))) = size(pairs)" for side in "xy")
-    held = runs.where(one_to_one).groupBy(*names, "item").agg(F.size(F.array_distinct(F.flatten(F.collect_list("ats")))).alias("n"))
+    runs = runs.withColumn("pairs", F.array_distinct(F.flatten("windows.pairs")))
+    mixed = F.expr("size(array_distinct(pairs.x)) < size(pairs)")
+    ats = F.coalesce(F.udf(agreeing, "array<long>")(F.when(mixed, F.col("windows"))), F.col("windows.at"))
+    held = runs.select(*names, "item", ats.alias("ats")).groupBy(*names, "item").agg(F.size(F.array_distinct(F.flatten(F.collect_list("ats")))).alias("n"))
     hits = held.join(sizes, "item").where(F.col("n") >= coverage * F.col("n_windows"))
     ids = benchmark.select("item_id", F.xxhash64("text").alias("item")).distinct()
     return hits.join(ids, "item").select(*names, "item_id", (F.col("n") / F.col("n_windows")).alias("coverage"))

@@ -24,6 +24,20 @@ def test_finds_copies_and_changed_values_only(spark, docs):
     assert sorted(r.doc_id for r in clean.collect()) == [3, 4, 5, 6, 9, 10, 11]
 
 
+def test_one_altered_mention_and_values_that_become_equal(spark, docs):
+    # question and documents made up for this test
+    question = (
+        "On the first day of the fair Anna sells 3 red lamps and 5 blue lamps to the people who walk by her stand, and on the second day it rains "
+        "so hard that nobody comes at all until late in the evening, when Anna closes the stand and carries home what is left. "
+        "How many lamps were sold in all if none of the buyers came back to return one?"
+    )
+    rows = [(1, question.replace("3 red", "4 red").replace("5 blue", "4 blue")), (2, question.replace("when Anna", "when Dora"))]
+    items = spark.createDataFrame([(1, question)], "item_id long, text string")
+    got = decontaminate.contaminated(docs(rows).select("doc_id", "text"), items).collect()
+    found = {r.doc_id: r.coverage for r in got}
+    assert found[1] == 1 and 0.8 <= found[2] < 1
+
+
 def test_empty_tables(spark, docs):
     items = spark.createDataFrame([], "item_id long, text string")
     text = "five plain words are here now"
