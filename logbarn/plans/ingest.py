@@ -2,8 +2,8 @@
 
 Each run lists the bucket, skips every object the manifest already names
 (accepted or rejected), decodes the rest in one batch and commits it.  A run
-that stops before its manifest leaves nothing visible, and the next run
-reuses its batch number, overwriting what it wrote.  After the load, network
+that stops before its commit leaves nothing visible, and the next run reuses
+its batch number.  After the load, network
 names are refreshed once from the landed feeds.
 """
 
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logbarn import session
-from logbarn.operators import enrich, star
+from logbarn.operators import enrich
 from logbarn.plans.decoded import DecodedBucket, decode_bucket
 from logbarn.plans.model import Feeds
 from logbarn.plans.warehouse import Warehouse
@@ -38,7 +38,7 @@ def new_objects(bucket: LandedBucket, warehouse: Warehouse, until=None) -> DataF
 
 def current_asns(warehouse: Warehouse, feeds: Feeds | None) -> DataFrame | None:
     """The latest network table, or the prior snapshot before the first load."""
-    if warehouse.asn_versions():
+    if warehouse.has_asns():
         return warehouse.autonomous_systems()
     return None if feeds is None else feeds.asn_snapshot
 
@@ -63,12 +63,8 @@ def load_batch(
         decoded = decode_bucket(bucket.restrict(objects))
     else:
         decoded = decoded.restrict(objects)
-    rows = warehouse.stage_batch(batch_id, decoded)
-    seeded = star.seed_asns(current_asns(warehouse, feeds), decoded.entries)
-    warehouse.write_asns(seeded)
-    if not publish:
-        return batch_id, rows
-    return batch_id, warehouse.publish_batch(batch_id, rows)
+    staged = warehouse.stage_batch(batch_id, decoded, current_asns(warehouse, feeds))
+    return batch_id, warehouse.publish_batch(staged) if publish else staged.manifest
 
 
 def enrich_warehouse(warehouse: Warehouse, feeds: Feeds) -> DataFrame | None:
@@ -80,8 +76,7 @@ def enrich_warehouse(warehouse: Warehouse, feeds: Feeds) -> DataFrame | None:
         asns = warehouse.autonomous_systems()
         named = enrich.enrich_asns(asns, feeds.registry_responses, feeds.droplist_records)
         enrich.log_droplist_attribution(feeds.droplist_records)
-        version = warehouse.write_asns(named)
-        return warehouse.spark.read.parquet(f"{warehouse.root}/autonomous_systems/version={version}")
+        return warehouse.write_asns(named)
     except Exception:
         log.exception("network enrichment failed; reports use the previous names")
         return None

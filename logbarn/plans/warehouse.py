@@ -1,124 +1,174 @@
-"""The Parquet warehouse: star schema, ingest manifest and committed reads.
+"""The Parquet warehouse: star schema, ingest manifest and versioned reads.
 
 Layout below the warehouse root::
 
-    client_ips/batch_id=N/    paths/batch_id=N/    referers/batch_id=N/
-    user_agents/batch_id=N/   requests/batch_id=N/date=D/
-    manifest/batch_id=N/      autonomous_systems/version=V/
+    client_ips/attempt=A/   paths/attempt=A/   referers/attempt=A/   user_agents/attempt=A/
+    requests/attempt=A/date=D/   autonomous_systems/attempt=A/   manifest/attempt=A/
+    erasures/attempt=A/   versions/version=N/
 
-A batch writes its new dimension rows, then its facts (partitioned by request
-date), then its manifest rows.  Readers only see batches that have a
-manifest, so an object becomes visible whole or not at all; a batch rewritten
-after a crash overwrites its own folders instead of adding to them.  The
-network table is written as a new version and never over its own input.
-One writer at a time is assumed.
+Every write goes to a new folder.  A version lists the folders that make up
+the warehouse, and readers resolve the latest version whose write finished.
+So a batch with its dimension rows, facts, networks and manifest becomes
+visible at once, and a rewrite that stops halfway leaves the old facts in
+place.  One writer at a time is assumed.
 """
 
 from __future__ import annotations
 
 import logging
+import uuid
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from logbarn.operators import star
 from logbarn.plans.decoded import DecodedBucket
 
 log = logging.getLogger(__name__)
 
-MANIFEST_SCHEMA = (
-    "batch_id bigint, source_file string, status string, entries bigint, first_bad_index bigint, error string"
+FACT_SCHEMA = (
+    "id bigint, source_file string, entry_index bigint, client_ip bigint, asn bigint, country_code string, "
+    "requests bigint, ipv6 boolean, http2 boolean, cache_state string, response_status bigint, response_bytes bigint, "
+    "response_duration double, request_start_time timestamp, url_path bigint, referer bigint, user_agent bigint, "
+    "batch_id bigint"
 )
-DIMENSION_SCHEMAS = {
+SCHEMAS = {
     "client_ips": "client_ip string, id bigint, ipv4 string, ipv6 string",
     "paths": "path string, id bigint",
     "referers": "referer string, id bigint",
     "user_agents": "user_agent string, id bigint",
+    "autonomous_systems": "asn bigint, name string, droplist string",
+    "manifest": "batch_id bigint, source_file string, status string, entries bigint, first_bad_index bigint, error string",
+    "requests": f"{FACT_SCHEMA}, attempt string, date date",
+    "erasures": "client_ip bigint, erased_at timestamp",
 }
-ASN_SCHEMA = "asn bigint, name string, droplist string"
+VERSION_SCHEMA = "table_name string, batch_id bigint, folder string"
+
+#: Folders written by this process, the only ones it may remove again.
+_written_here: set[str] = set()
 
 
 class IdCollision(RuntimeError):
     """Two different dimension values hashed to the same id."""
 
 
+@dataclass(frozen=True)
+class Folder:
+    """A folder of one table, relative to the root; ``batch_id`` is null if it holds several batches."""
+
+    table: str
+    batch_id: int | None
+    path: str
+
+
+@dataclass(frozen=True)
+class StagedBatch:
+    """A batch that is written but not yet visible."""
+
+    batch_id: int
+    folders: list[Folder]
+    manifest: DataFrame
+
+
 class Warehouse:
     """Reader and writer of one warehouse root."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._known: tuple[int, list[Folder]] = (0, [])
+
+    # -- versions ------------------------------------------------------------
+
+    def _found(self, pattern: str) -> list[str]:
+        """Paths below the root that match, relative to it."""
+        wanted = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{pattern}")
+        files = wanted.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        depth = pattern.count("/") + 1
+        return ["/".join(f.getPath().toString().split("/")[-depth:]) for f in files.globStatus(wanted) or []]
+
+    def _version_numbers(self, mark: str = "") -> list[int]:
+        return sorted(int(path.split("/")[1].split("=")[1]) for path in self._found(f"versions/version=*{mark}"))
+
+    def folders(self, table: str | None = None) -> list[Folder]:
+        """The folders of the latest finished version, of one table or of all."""
+        latest = max(self._version_numbers("/_SUCCESS"), default=0)
+        if latest and latest != self._known[0]:
+            rows = self.spark.read.schema(VERSION_SCHEMA).parquet(f"{self.root}/versions/version={latest}").collect()
+            self._known = latest, [Folder(*row) for row in rows]
+        current = self._known[1] if latest else []
+        return [f for f in current if table in (None, f.table)]
+
+    def switch(self, added: list[Folder], replaced: list[Folder] = ()) -> None:
+        """Make a new version with the folders in ``added`` in place of those in ``replaced``."""
+        left = [f for f in self.folders() if f not in set(replaced)] + added
+        rows = [(f.table, f.batch_id, f.path) for f in left]
+        number = max(self._version_numbers(), default=0) + 1
+        version = self.spark.createDataFrame(rows, VERSION_SCHEMA).coalesce(1)
+        version.write.parquet(f"{self.root}/versions/version={number}")
+
+    def add_folders(self, table: str, rows: DataFrame, batch_id: int | None = None, **options) -> list[Folder]:
+        """Write ``rows`` to a new folder of ``table``; facts get one folder for each date.
+
+        Nothing becomes visible before ``switch``.  ``options`` go to the writer.
+        """
+        attempt = f"{table}/attempt={uuid.uuid4().hex}"
+        writer = rows.write.options(**options)
+        if table == "requests":
+            writer = writer.partitionBy("date")
+        writer.parquet(f"{self.root}/{attempt}")
+        found = self._found(f"{attempt}/date=*") if table == "requests" else [attempt]
+        _written_here.update(f"{self.root}/{path}" for path in found)
+        return [Folder(table, batch_id, path) for path in found]
+
+    def remove_unused(self, replaced: list[Folder]) -> list[Folder]:
+        """Delete replaced folders that this process wrote itself; return the others, which it must leave alone."""
+        current, left = set(self.folders()), []
+        for folder in replaced:
+            path = f"{self.root}/{folder.path}"
+            if folder in current or path not in _written_here:
+                left.append(folder)
+                continue
+            target = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+            target.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(target, True)
+            _written_here.discard(path)
+        return left
 
     # -- reading -------------------------------------------------------------
 
-    def _stored(self, name: str) -> DataFrame | None:
-        """The table ``name``, or None if it has no files yet; any other failure to read it is raised."""
-        try:
-            return self.spark.read.parquet(f"{self.root}/{name}")
-        except AnalysisException as error:
-            if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-                raise
-            return None
-
-    def _finished(self, name: str) -> list[str]:
-        """The batch folders of table ``name`` that hold Spark's mark of a finished write."""
-        marks = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}/batch_id=*/_SUCCESS")
-        files = marks.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        return [mark.getPath().getParent().toString() for mark in files.globStatus(marks) or []]
+    def read_folders(self, table: str, folders: list[Folder]) -> DataFrame:
+        if not folders:
+            return self.spark.createDataFrame([], SCHEMAS[table])
+        reader = self.spark.read.schema(SCHEMAS[table])
+        if table == "requests":
+            reader = reader.option("basePath", f"{self.root}/{table}")
+        return reader.parquet(*[f"{self.root}/{f.path}" for f in folders])
 
-    def manifest(self) -> DataFrame:
-        """Every committed manifest row; a manifest whose write did not finish does not count."""
-        finished = self._finished("manifest")
-        if not finished:
-            return self.spark.createDataFrame([], MANIFEST_SCHEMA)
-        df = self.spark.read.option("basePath", f"{self.root}/manifest").parquet(*finished)
-        return df.select(
-            F.col("batch_id").cast("bigint").alias("batch_id"),
-            "source_file", "status", "entries", "first_bad_index", "error",
-        )
+    def table(self, name: str) -> DataFrame:
+        """A table as the latest version has it."""
+        return self.read_folders(name, self.folders(name))
 
-    def committed_batches(self) -> DataFrame:
-        return self.manifest().select("batch_id").distinct()
+    def manifest(self) -> DataFrame:
+        """One row for each object that was loaded or rejected."""
+        return self.table("manifest")
 
     def committed_ids(self) -> list[int]:
-        """Committed batch numbers (one per load run, so a short list)."""
-        return sorted(int(r["batch_id"]) for r in self.committed_batches().collect())
-
-    def _committed_rows(self, name: str, schema: str) -> DataFrame:
-        """Rows of a batch-partitioned table from committed batches only.
-
-        The batch numbers are applied as a partition filter, so folders of
-        uncommitted (possibly being rewritten) batches are never read.
-        """
-        ids = self.committed_ids()
-        if not ids:
-            return self.spark.createDataFrame([], schema)
-        df = self._stored(name)
-        if df is None:
-            return self.spark.createDataFrame([], schema)
-        return df.where(F.col("batch_id").isin(ids))
+        """Committed batch numbers."""
+        return sorted({f.batch_id for f in self.folders("manifest")})
 
     def next_batch_id(self) -> int:
-        row = self.manifest().agg(F.max("batch_id").alias("m")).first()
-        return 1 if row is None or row["m"] is None else int(row["m"]) + 1
+        return max(self.committed_ids(), default=0) + 1
 
     def dimension(self, name: str) -> DataFrame:
-        """Rows of a dimension from committed batches."""
-        cols = [c.split(" ")[0] for c in DIMENSION_SCHEMAS[name].split(", ")]
-        return self._committed_rows(name, DIMENSION_SCHEMAS[name]).select(*cols)
+        return self.table(name)
 
     def requests(self) -> DataFrame:
-        """Stored fact rows of committed batches, with ``batch_id`` and ``date``."""
-        return self._committed_rows(
-            "requests", "id bigint, source_file string, entry_index bigint, client_ip bigint, asn bigint, "
-            "country_code string, requests bigint, ipv6 boolean, http2 boolean, cache_state string, "
-            "response_status bigint, response_bytes bigint, response_duration double, request_start_time timestamp, "
-            "url_path bigint, referer bigint, user_agent bigint, batch_id bigint, date date",
-        )
+        """Stored fact rows, with ``batch_id`` and ``date``."""
+        return self.table("requests").drop("attempt")
 
     def resolved_requests(self) -> DataFrame:
-        """Committed facts with their text values."""
+        """Facts with their text values."""
         return star.resolve_requests(
             self.requests(),
             self.dimension("client_ips"),
@@ -127,63 +177,59 @@ class Warehouse:
             self.dimension("user_agents"),
         )
 
-    def asn_versions(self) -> list[int]:
-        df = self._stored("autonomous_systems")
-        if df is None:
-            return []
-        return sorted(r["version"] for r in df.select("version").distinct().collect())
+    def has_asns(self) -> bool:
+        return bool(self.folders("autonomous_systems"))
 
     def autonomous_systems(self) -> DataFrame:
-        """The latest version of the network table."""
-        versions = self.asn_versions()
-        if not versions:
-            return self.spark.createDataFrame([], ASN_SCHEMA)
-        return self.spark.read.parquet(f"{self.root}/autonomous_systems/version={versions[-1]}")
+        """The latest network table."""
+        return self.table("autonomous_systems")
 
     # -- writing -------------------------------------------------------------
 
-    def write_asns(self, asns: DataFrame) -> int:
-        """Write ``asns`` as a new version of the network table; return its number."""
-        versions = self.asn_versions()
-        version = (versions[-1] + 1) if versions else 1
-        asns.select("asn", "name", "droplist").write.mode("overwrite").parquet(
-            f"{self.root}/autonomous_systems/version={version}"
-        )
-        return version
-
-    def stage_batch(self, batch_id: int, decoded: DecodedBucket) -> DataFrame:
-        """Write a batch's new dimension rows and its facts; return its manifest rows.
-
-        Nothing becomes visible until ``publish_batch`` writes the manifest.
-        A batch committed before keeps the dimension rows it gave and only adds
-        to them; its facts are replaced.
-        Raises ``IdCollision`` if a new value's id already names another value.
+    def write_asns(self, asns: DataFrame) -> DataFrame:
+        """Make ``asns`` the network table; return it as stored."""
+        old = self.folders("autonomous_systems")
+        new = self.add_folders("autonomous_systems", asns.select("asn", "name", "droplist"))
+        self.switch(new, old)
+        return self.autonomous_systems()
+
+    def not_erased(self, entries: DataFrame) -> DataFrame:
+        """``entries`` without those that a client sent before asking for erasure."""
+        if not self.folders("erasures"):
+            return entries
+        erased = self.table("erasures").groupBy(F.col("client_ip").alias("_erased")).agg(F.max("erased_at").alias("_at"))
+        gone = (star.value_id(F.col("client_ip")) == F.col("_erased")) & (F.col("request_start_time") <= F.col("_at"))
+        return entries.join(erased, gone, "left_anti")
+
+    def stage_batch(self, batch_id: int, decoded: DecodedBucket, asns: DataFrame | None = None) -> StagedBatch:
+        """Write a batch's new dimension rows, facts, networks and manifest rows, for ``publish_batch`` to show.
+
+        ``asns`` is the network table to start from if the warehouse has none.
+        Raises ``IdCollision`` if a new value's id already names another value,
+        and ``ValueError`` for a batch whose facts were merged with others.
         """
-        entries = decoded.entries
-        mode = "append" if batch_id in self.committed_ids() else "overwrite"
-        held = []
-        for name, (entry_col, value_col) in star.DIMENSIONS.items():
+        if batch_id in self.committed_ids() and any(f.batch_id is None for f in self.folders("requests")):
+            raise ValueError(f"the facts of batch {batch_id} may be merged with others; load its objects as a new batch")
+        entries = self.not_erased(decoded.entries)
+        folders, clashes = [], []
+        for name, (_, value_col) in star.DIMENSIONS.items():
             existing = self.dimension(name)
-            path = f"{self.root}/{name}/batch_id={batch_id}"
-            star.new_dimension_rows(existing, entries, name).write.mode(mode).parquet(path)
-            added = self.spark.read.parquet(path)
-            held.append(
-                existing.select(F.lit(name).alias("dim"), "id", F.col(value_col).alias("value"))
-                .unionByName(added.select(F.lit(name).alias("dim"), "id", F.col(value_col).alias("value")))
-            )
-        every = held[0]
-        for h in held[1:]:
-            every = every.unionByName(h)
-        # One check for all four dimensions: an id naming two values stops the batch before its manifest.
-        clash = every.groupBy("dim", "id").agg(F.countDistinct("value").alias("n")).where(F.col("n") > 1)
-        if clash.limit(1).count():
+            new = self.add_folders(name, star.new_dimension_rows(existing, entries, name), batch_id)
+            folders += new
+            added = self.read_folders(name, new).select("id", F.col(value_col).alias("value"))
+            known = existing.select("id", F.col(value_col).alias("value")).join(added.select("id"), "id", "left_semi")
+            clashes.append(added.unionByName(known).select(F.lit(name).alias("dim"), "id", "value"))
+        every = clashes[0]
+        for other in clashes[1:]:
+            every = every.unionByName(other)
+        # an id that names two values stops the batch before anything is visible
+        if not every.groupBy("dim", "id").agg(F.countDistinct("value").alias("n")).where("n > 1").isEmpty():
             raise IdCollision("a dimension id would name two values")
-        facts = star.build_requests(entries)
-        facts.sortWithinPartitions("date").write.mode("overwrite").partitionBy("date").parquet(
-            f"{self.root}/requests/batch_id={batch_id}"
-        )
-        status = decoded.status
-        return status.select(
+        facts = star.build_requests(entries).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        folders += self.add_folders("requests", facts.sortWithinPartitions("date"), batch_id)
+        known = self.autonomous_systems() if self.has_asns() else asns
+        folders += self.add_folders("autonomous_systems", star.seed_asns(known, entries))
+        rows = decoded.status.select(
             F.lit(batch_id).cast("bigint").alias("batch_id"),
             "source_file",
             F.when(F.col("accepted"), "ok").otherwise("error").alias("status"),
@@ -191,19 +237,15 @@ class Warehouse:
             "first_bad_index",
             "error",
         )
+        listed = self.add_folders("manifest", rows, batch_id)
+        return StagedBatch(batch_id, folders + listed, self.read_folders("manifest", listed))
 
-    def publish_batch(self, batch_id: int, manifest_rows: DataFrame) -> DataFrame:
-        """Write a batch's manifest rows, making its objects visible."""
-        path = f"{self.root}/manifest/batch_id={batch_id}"
-        manifest_rows.drop("batch_id").write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path).select(F.lit(batch_id).cast("bigint").alias("batch_id"), "*")
+    def publish_batch(self, staged: StagedBatch) -> DataFrame:
+        """Make a staged batch visible, in place of an earlier one of the same number; return its manifest rows."""
+        old = [f for f in self.folders() if f.table in ("requests", "manifest") and f.batch_id == staged.batch_id]
+        self.switch(staged.folders, old + self.folders("autonomous_systems"))
+        return staged.manifest
 
     def commit_batch(self, batch_id: int, decoded: DecodedBucket, asns: DataFrame | None = None) -> DataFrame:
-        """Dimensions, facts, networks, then manifest for one batch; returns the manifest rows.
-
-        ``asns`` is the network table to start from if the warehouse has none yet.
-        """
-        rows = self.stage_batch(batch_id, decoded)
-        known = self.autonomous_systems() if self.asn_versions() else asns
-        self.write_asns(star.seed_asns(known, decoded.entries))
-        return self.publish_batch(batch_id, rows)
+        """Stage and publish one batch; returns its manifest rows."""
+        return self.publish_batch(self.stage_batch(batch_id, decoded, asns))

@@ -10,7 +10,7 @@ from logbarn.operators import views
 from logbarn.plans.decoded import decode_bucket
 from logbarn.plans import ingest, loads
 from logbarn.plans.model import Feeds, load_model
-from logbarn.plans.warehouse import Warehouse
+from logbarn.plans.warehouse import VERSION_SCHEMA, Warehouse
 from logbarn.sources.landed import LandedBucket
 
 
@@ -57,9 +57,14 @@ def test_same_batch_committed_twice(spark, data_dir):
     recent = views.recent_requests(views.request_details(wh.resolved_requests(), wh.autonomous_systems()), "2024-03-31 00:00:00")
     plan = recent._jdf.queryExecution().executedPlan().toString()
     assert re.search(r"PartitionFilters: \[[^\]]*date#\d+ >= ", plan)
-    # a manifest without the mark of a finished write is not committed
-    wh.manifest().drop("batch_id").write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{wh.root}/manifest/batch_id=2")
-    assert wh.committed_ids() == [1]
+    # a rewrite that is not published, or a version whose write did not finish, changes nothing for readers
+    few = decoded.restrict(decoded.listed.limit(3))
+    staged = wh.stage_batch(1, few)
+    wh.spark.createDataFrame([], VERSION_SCHEMA).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{wh.root}/versions/version=99")
+    assert wh.requests().count() == before[0] and wh.manifest().count() == decoded.status.count()
+    wh.publish_batch(staged)
+    assert wh.manifest().count() == 3 and wh.committed_ids() == [1]
+    assert wh.requests().count() == few.entries.count() < before[0]
 
 
 def test_reports_from_warehouse_match_model(spark, data_dir):
