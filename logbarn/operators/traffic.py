@@ -13,7 +13,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from logbarn.functions.text import ascii_lower, label
+from logbarn.functions.text import ascii_lower, label, like_ci
+from logbarn.operators import views
 from logbarn.operators.reports import is_scan, outside_referers
 from logbarn.operators.views import is_article
 
@@ -184,3 +185,30 @@ def top_articles_rolling(alltime: DataFrame, first: dt.date, last: dt.date, n: i
         label("url_path").alias("top_articles"),
         "count",
     )
+
+
+#: Paths that only automated visitors ask for, ignoring ASCII case.
+AUTOMATED_PATHS = ("/robots.txt", "%.php", "/wp-%")
+
+
+def article_readers(reqs: DataFrame) -> DataFrame:
+    """``url_path, views, readers, returning_readers`` of each article over the request view ``reqs``.
+
+    A visitor is a client address with an agent.  One that ever asked for a
+    path of ``AUTOMATED_PATHS`` is left out everywhere.  Requests are counted
+    by visitor, article and date first, so that a busy visitor's rows never
+    have to meet in one task.  Returning readers read an article on several dates.
+    """
+    visitor = ["client_ip", "user_agent"]
+    reqs = views.exclude_probes(reqs)
+    asked = F.lit(False)
+    for pattern in AUTOMATED_PATHS:
+        asked = asked | like_ci("url_path", pattern)
+    automated = reqs.where(asked).select(*visitor).distinct()
+    read = views.recent_articles(views.exclude_spam(reqs)).groupBy("url_path", *visitor, "date").agg(F.count("*").alias("n"))
+    readers = read.join(automated, visitor, "left_anti").groupBy("url_path", *visitor).agg(
+        F.sum("n").alias("n"), F.count("*").alias("dates")
+    )
+    return readers.groupBy("url_path").agg(
+        F.sum("n").alias("views"), F.count("*").alias("readers"), F.count_if(F.col("dates") > 1).alias("returning_readers")
+    )

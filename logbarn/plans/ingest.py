@@ -19,12 +19,13 @@ from logbarn.operators import enrich
 from logbarn.plans.decoded import DecodedBucket, decode_bucket
 from logbarn.plans.model import Feeds
 from logbarn.plans.warehouse import Warehouse
+from logbarn.sources.files import FolderBucket
 from logbarn.sources.landed import LandedBucket
 
 log = logging.getLogger(__name__)
 
 
-def new_objects(bucket: LandedBucket, warehouse: Warehouse, until=None) -> DataFrame:
+def new_objects(bucket: LandedBucket | FolderBucket, warehouse: Warehouse, until=None) -> DataFrame:
     """Listed objects (``source_file, updated_at``) not yet in the manifest.
 
     With ``until``, only objects that arrived strictly before it.
@@ -36,6 +37,16 @@ def new_objects(bucket: LandedBucket, warehouse: Warehouse, until=None) -> DataF
     return listed.join(done, "source_file", "left_anti")
 
 
+def ingest_folder(spark: SparkSession, path: str, root: str, feeds: Feeds | None = None) -> DataFrame:
+    """Load the objects of a bucket folder that the manifest does not name; return this run's manifest rows.
+
+    Files loaded or rejected before are not opened again.  An unreadable file
+    is rejected with its reason and the rest is loaded.
+    """
+    session.configure(spark)
+    return ingest_available(spark, FolderBucket.read(spark, path), root, feeds)
+
+
 def current_asns(warehouse: Warehouse, feeds: Feeds | None) -> DataFrame | None:
     """The latest network table, or the prior snapshot before the first load."""
     if warehouse.has_asns():
@@ -45,7 +56,7 @@ def current_asns(warehouse: Warehouse, feeds: Feeds | None) -> DataFrame | None:
 
 def load_batch(
     spark: SparkSession,
-    bucket: LandedBucket,
+    bucket: LandedBucket | FolderBucket,
     warehouse: Warehouse,
     objects: DataFrame,
     feeds: Feeds | None = None,
@@ -84,7 +95,7 @@ def enrich_warehouse(warehouse: Warehouse, feeds: Feeds) -> DataFrame | None:
 
 def ingest_available(
     spark: SparkSession,
-    bucket: LandedBucket,
+    bucket: LandedBucket | FolderBucket,
     root: str,
     feeds: Feeds | None = None,
     until=None,

@@ -317,6 +317,11 @@ def top_articles_rolling(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def article_readers(spark: SparkSession, folder: str) -> DataFrame:
+    """Views and readers of each article over all time, without crawlers and scanners."""
+    return traffic.article_readers(load_model(spark, folder).request_details())
+
+
 def client_sessions(spark: SparkSession, folder: str) -> DataFrame:
     return sessions.client_sessions(load_model(spark, folder).alltime())
 

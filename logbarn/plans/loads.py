@@ -7,15 +7,18 @@ writes its warehouse below the cluster's shared checkpoint folder
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logbarn import session
 from logbarn.operators import star, views
-from logbarn.plans import ingest, summary
+from logbarn.plans import ingest, maintenance, summary
 from logbarn.plans.decoded import decode_bucket
 from logbarn.plans.jobs import REPORT_AS_OF, SITE_DOMAIN
 from logbarn.plans.model import Feeds
+from logbarn.plans.update import run_update
 from logbarn.plans.warehouse import Warehouse
 from logbarn.sources.landed import LandedBucket
 
@@ -58,6 +61,43 @@ def ingest_incremental_by_arrival(spark: SparkSession, folder: str) -> DataFrame
     )
 
 
+def compact_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the bucket day by day, merge the small fact files, and describe those left for each date."""
+    bucket, feeds = _setup(spark, folder)
+    root = session.new_work_dir(spark, "warehouse")
+    ingest.ingest_by_arrival(spark, bucket, root, feeds)
+    wh = Warehouse(spark, root)
+    maintenance.compact(wh)
+    return maintenance.facts_by_date(wh)
+
+
+#: The client erased by ``erase_client``.
+ERASED_CLIENT = "198.51.100.23"
+
+
+def erase_client(spark: SparkSession, folder: str, address: str = ERASED_CLIENT) -> DataFrame:
+    """Load the bucket and erase one client; rows removed and left for each table."""
+    return maintenance.erase_client(load_folder(spark, folder), address)
+
+
+#: The Mondays of the scheduled updates.
+UPDATES = [dt.datetime(2024, 3, 4) + dt.timedelta(weeks=week) for week in range(5)]
+
+
+def scheduled_updates(spark: SparkSession, folder: str) -> DataFrame:
+    """The weekly summary of each Monday, made by runs that continue one warehouse."""
+    bucket, feeds = _setup(spark, folder)
+    root = session.new_work_dir(spark, "warehouse")
+    runs = [
+        run_update(spark, bucket, feeds, root, SITE_DOMAIN, as_of).withColumn("as_of", F.to_timestamp(F.lit(str(as_of))))
+        for as_of in UPDATES
+    ]
+    every = runs[0]
+    for run in runs[1:]:
+        every = every.unionByName(run)
+    return every.select("as_of", *runs[0].drop("as_of").columns)
+
+
 def ingest_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Objects of one whole-bucket load by outcome."""
     return ingest.ingest_summary(load_folder(spark, folder).manifest())
