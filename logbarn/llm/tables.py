@@ -21,10 +21,14 @@ def kept(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+#: Bytes of a row group of a written table; tasks can't share one, so they should be small against a task's input.
+ROW_GROUP = 1 << 24
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once as compressed Parquet in the shared folder: for wide rows such as texts."""
     path = new_work_dir(df.sparkSession, name)
-    df.write.option("compression", "zstd").parquet(path)
+    df.write.option("compression", "zstd").option("parquet.block.size", ROW_GROUP).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
