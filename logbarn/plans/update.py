@@ -2,7 +2,7 @@
 
 As a command, over one lasting warehouse::
 
-    spark-submit -m logbarn.plans.update BUCKET WAREHOUSE --feeds FOLDER --site DOMAIN [--as-of "2024-04-01 00:00:00"]
+    spark-submit logbarn/plans/update.py BUCKET WAREHOUSE --feeds FOLDER --site DOMAIN [--as-of "2024-04-01 00:00:00"]
 
 ``BUCKET`` is a folder of gzip log objects.  ``FOLDER`` holds the network
 feeds as Parquet (``asn_snapshot``, ``registry_responses``, ``droplist_records``).
