@@ -16,9 +16,12 @@ from pyspark.sql.utils import AnalysisException
 
 
 def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The stored rows, none if nothing is stored yet; any other failure to read them is raised."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return spark.createDataFrame([], schema)
 
 

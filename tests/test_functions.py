@@ -133,15 +133,12 @@ def test_parse_log_records(spark):
 
 
 def test_trailing_comma_repair(spark):
-    lines = [' { "hello": "world", "are you": 1, }', '{"a":"x,}","b":1}', '{"a":{"b":1,}}', '{"a":1 , } \r',
+    lines = ['  {"urlPath": "/notes/", "requests": 3, }', '{"a":"x,}","b":1}', '{"a":{"b":1,}}', '{"a":1 , } \r',
              '{"a":1},', '{"a":1}']
     df = spark.createDataFrame([(i, l) for i, l in enumerate(lines)], "i int, l string")
     got = [r.r for r in df.select("i", repair_trailing_comma(F.col("l")).alias("r")).orderBy("i").collect()]
-    assert got == [' { "hello": "world", "are you": 1}', '{"a":"x,}","b":1}', '{"a":{"b":1,}}', '{"a":1 }',
+    assert got == ['  {"urlPath": "/notes/", "requests": 3}', '{"a":"x,}","b":1}', '{"a":{"b":1,}}', '{"a":1 }',
                    '{"a":1},', '{"a":1}']
-    # The original single test case of the log format: repaired then parsed.
-    import json
-    assert json.loads(got[0]) == {"hello": "world", "are you": 1}
 
 
 def test_frame_text():

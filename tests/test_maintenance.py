@@ -10,7 +10,10 @@ import pytest
 from logbarn.operators import traffic
 from logbarn.plans import ingest, maintenance
 from logbarn.plans.decoded import DecodedBucket
+from logbarn.plans.model import Feeds
+from logbarn.plans.update import run_update
 from logbarn.plans.warehouse import Warehouse
+from logbarn.sources.files import FolderBucket
 
 
 def entry(ip, path, day, agent="reader/1", status=200):
@@ -127,3 +130,21 @@ def test_article_readers_leaves_out_automated_visitors(spark):
     reqs = spark.createDataFrame(rows, "client_ip string, url_path string, date date, user_agent string, status long")
     got = {r.url_path: (r.views, r.readers, r.returning_readers) for r in traffic.article_readers(reqs).collect()}
     assert got == {one: (5, 3, 1), "/Reading/two": (1, 1, 0)}
+
+
+def test_updates_continue_one_warehouse(spark, tmp_path):
+    bucket, root = tmp_path / "bucket", str(tmp_path / "warehouse")
+    bucket.mkdir()
+    known = spark.createDataFrame([(64500, "A network", None)], "asn long, name string, droplist string")
+    responses = spark.createDataFrame([(64500, dt.datetime(2024, 3, 2), 200, '{"data":[{"64500":"Renamed"}],"meta":{}}')], "asn long, fetched_at timestamp, http_status int, body string")
+    feeds = Feeds(known, responses, spark.createDataFrame([], "fetched_at timestamp, entry_index long, json string"))
+
+    def update(day):
+        rows = run_update(spark, FolderBucket.read(spark, str(bucket)), feeds, root, "blog.example.org", dt.datetime(2024, 3, day)).collect()
+        return {(r.report, r.label or r.asn_name): r["count"] for r in rows if r.report in ("top_pages", "top_scanning_asns")}
+
+    put(bucket, "one", [entry("192.0.2.1", "/a/", 2), entry("192.0.2.1", "/x.php", 3)])
+    assert update(4) == {("top_pages", "/a/"): 1, ("top_scanning_asns", "A network"): 1}
+    put(bucket, "two", [entry("192.0.2.1", "/a/", 3), entry("192.0.2.1", "/b/", 5)])
+    assert update(10) == {("top_pages", "/a/"): 1, ("top_pages", "/b/"): 1, ("top_scanning_asns", "A network"): 1}
+    assert len(os.listdir(f"{root}/summaries")) == 2
