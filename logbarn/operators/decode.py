@@ -76,9 +76,19 @@ def with_fields(values: DataFrame, keys=LOG_KEYS, keep_unframed: bool = False) -
 def object_values(values: DataFrame, keys=LOG_KEYS) -> DataFrame:
     """Framed rows holding a JSON object, with parsed fields (see ``with_fields``).
 
-    An object with a repeated key has no parsed form; it keeps its row, with null fields.
+    An object with a repeated key has no parsed form as a whole; only the
+    fields that it holds once are read, and the repeated ones are null.
     """
-    return with_fields(values, keys).where(F.ltrim("json").startswith("{"))
+    rows = with_fields(values, keys).where(F.ltrim("json").startswith("{"))
+    apart = F.from_json("json", ", ".join(f"`{key}` variant" for key in keys))
+    names = F.json_object_keys("json")
+    once = {
+        _k(key): F.when(F.col("v").isNotNull(), F.col(_k(key))).when(
+            F.size(names) - F.size(F.array_remove(names, key)) == 1, apart[key]
+        )
+        for key in keys
+    }
+    return rows.withColumns(once)
 
 
 def _counter(key: str) -> Column:

@@ -75,33 +75,41 @@ def _reject_constant(name: str):
     raise ValueError(f"{name} is not valid JSON")
 
 
-def frame_text(text: str) -> list[tuple[int, str | None, str | None]]:
+def value_end(decoder: json.JSONDecoder, text: str, pos: int) -> int:
+    """Where the JSON value that starts at ``pos`` ends; ``ValueError`` if none does.
+
+    A bare number or literal must be followed by white space, a bracket, a
+    quote, a comma, a colon or the end.
+    """
+    try:
+        _, end = decoder.raw_decode(text, pos)
+    except (ValueError, RecursionError) as exc:
+        raise ValueError(f"invalid JSON at character {pos}: {getattr(exc, 'msg', str(exc))}") from None
+    if text[end - 1] not in '}]"' and end < len(text) and text[end] not in _VALUE_END:
+        raise ValueError(f"trailing characters at character {end}")
+    return end
+
+
+def frame_text(text: str, go_on: bool = False) -> list[tuple[int, str | None, str | None]]:
     """Frame a text into ``(entry_index, json, error)`` triples.
 
-    Values may be separated by white space or by nothing.  A bare number or
-    literal must be followed by white space, a bracket, a quote, a comma, a
-    colon or the end.  At the first invalid position one error triple is
-    returned and framing stops.
+    Values may be separated by white space or by nothing.  At the first invalid
+    position one error triple is returned and framing stops.  With ``go_on`` it
+    starts again at the next line, and an error triple holds the text left out.
     """
     decoder = json.JSONDecoder(parse_constant=_reject_constant)
     out: list[tuple[int, str | None, str | None]] = []
-    pos, n, index = 0, len(text), 0
-    while True:
-        pos = _WS.match(text, pos).end()
-        if pos >= n:
-            return out
+    pos = _WS.match(text).end()
+    while pos < len(text):
         try:
-            _, end = decoder.raw_decode(text, pos)
-        except (ValueError, RecursionError) as exc:
-            msg = getattr(exc, "msg", str(exc))
-            out.append((index, None, f"invalid JSON at character {pos}: {msg}"))
-            return out
-        if text[end - 1] not in '}]"' and end < n and text[end] not in _VALUE_END:
-            out.append((index, None, f"trailing characters at character {end}"))
-            return out
-        out.append((index, text[pos:end], None))
-        index += 1
-        pos = end
+            end = value_end(decoder, text, pos)
+            out.append((len(out), text[pos:end], None))
+        except ValueError as exc:
+            line_end = text.find("\n", pos) if go_on else -1
+            end = line_end if line_end >= 0 else len(text)
+            out.append((len(out), text[pos:end] if go_on else None, str(exc)))
+        pos = _WS.match(text, end).end()
+    return out
 
 
 def _frame_objects(pdf: pd.DataFrame) -> pd.DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from logbarn import session
 from logbarn.operators import star, views
-from logbarn.plans import ingest, maintenance, summary
+from logbarn.plans import ingest, maintenance, recovery, summary
 from logbarn.plans.decoded import decode_bucket
 from logbarn.plans.jobs import REPORT_AS_OF, SITE_DOMAIN
 from logbarn.plans.model import Feeds
@@ -71,6 +71,20 @@ def compact_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     return maintenance.facts_by_date(wh)
 
 
+def collapse_redeliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the bucket without the facts of objects delivered again; each object with its original."""
+    bucket, feeds = _setup(spark, folder)
+    return recovery.load_deliveries_once(spark, bucket, session.new_work_dir(spark, "warehouse"), feeds)
+
+
+def salvage_rejected_objects(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the bucket, then the valid entries of the objects rejected by that load; these entries."""
+    wh = load_folder(spark, folder)
+    return recovery.salvage_rejected(spark, LandedBucket.read(spark, folder), wh.root).withColumnRenamed(
+        "entry_index", "salvage_index"
+    )
+
+
 #: The client erased by ``erase_client``.
 ERASED_CLIENT = "198.51.100.23"
 
@@ -164,7 +178,7 @@ def integrity(wh: Warehouse) -> DataFrame:
     facts = wh.requests()
     metrics = [
         facts.select(F.lit("fact_rows").alias("m"), F.lit(1).alias("v")),
-        wh.manifest().where(F.col("status") == "ok").select(F.lit("manifest_entries").alias("m"), F.col("entries").alias("v")),
+        wh.manifest().where(F.col("status").isin("ok", "salvaged")).select(F.lit("manifest_entries").alias("m"), F.col("entries").alias("v")),
     ]
     for name, (fact_col, value_col) in star.DIMENSIONS.items():
         dim = wh.dimension(name)

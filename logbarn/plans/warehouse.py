@@ -4,7 +4,7 @@ Layout below the warehouse root::
 
     client_ips/attempt=A/   paths/attempt=A/   referers/attempt=A/   user_agents/attempt=A/
     requests/attempt=A/date=D/   autonomous_systems/attempt=A/   manifest/attempt=A/
-    erasures/attempt=A/   versions/version=N/
+    erasures/attempt=A/   deliveries/attempt=A/   discarded/attempt=A/   versions/version=N/
 
 Every write goes to a new folder.  A version lists the folders that make up
 the warehouse, and readers resolve the latest version whose write finished.
@@ -42,6 +42,8 @@ SCHEMAS = {
     "manifest": "batch_id bigint, source_file string, status string, entries bigint, first_bad_index bigint, error string",
     "requests": f"{FACT_SCHEMA}, attempt string, date date",
     "erasures": "client_ip bigint, erased_at timestamp",
+    "deliveries": "source_file string, original string, updated_at timestamp, text_print string, entries bigint, counted bigint",
+    "discarded": "source_file string, entry_index bigint, text string, error string",
 }
 VERSION_SCHEMA = "table_name string, batch_id bigint, folder string"
 
@@ -150,8 +152,17 @@ class Warehouse:
         return self.read_folders(name, self.folders(name))
 
     def manifest(self) -> DataFrame:
-        """One row for each object that was loaded or rejected."""
-        return self.table("manifest")
+        """One row for each object that was loaded or rejected.
+
+        ``status`` is 'ok' or 'error', 'repeated' for an object delivered before
+        under another name, and 'salvaged' for a rejected one whose valid
+        entries were loaded later, in place of its first row.
+        """
+        rows = self.table("manifest")
+        if not self.folders("discarded"):  # nothing was salvaged, so no object has two rows
+            return rows
+        latest = F.max_by(F.struct(*rows.columns), "batch_id").alias("latest")
+        return rows.groupBy("source_file").agg(latest).select("latest.*")
 
     def committed_ids(self) -> list[int]:
         """Committed batch numbers."""
@@ -205,6 +216,7 @@ class Warehouse:
         """Write a batch's new dimension rows, facts, networks and manifest rows, for ``publish_batch`` to show.
 
         ``asns`` is the network table to start from if the warehouse has none.
+        An ``outcome`` in ``decoded.status`` that is not null is the object's status in the manifest.
         Raises ``IdCollision`` if a new value's id already names another value,
         and ``ValueError`` for a batch whose facts were merged with others.
         """
@@ -229,10 +241,13 @@ class Warehouse:
         folders += self.add_folders("requests", facts.sortWithinPartitions("date"), batch_id)
         known = self.autonomous_systems() if self.has_asns() else asns
         folders += self.add_folders("autonomous_systems", star.seed_asns(known, entries))
+        outcome = F.when(F.col("accepted"), "ok").otherwise("error")
+        if "outcome" in decoded.status.columns:
+            outcome = F.coalesce("outcome", outcome)
         rows = decoded.status.select(
             F.lit(batch_id).cast("bigint").alias("batch_id"),
             "source_file",
-            F.when(F.col("accepted"), "ok").otherwise("error").alias("status"),
+            outcome.alias("status"),
             "entries",
             "first_bad_index",
             "error",
@@ -240,10 +255,13 @@ class Warehouse:
         listed = self.add_folders("manifest", rows, batch_id)
         return StagedBatch(batch_id, folders + listed, self.read_folders("manifest", listed))
 
-    def publish_batch(self, staged: StagedBatch) -> DataFrame:
-        """Make a staged batch visible, in place of an earlier one of the same number; return its manifest rows."""
+    def publish_batch(self, staged: StagedBatch, others: list[Folder] = ()) -> DataFrame:
+        """Make a staged batch visible, in place of an earlier one of the same number; return its manifest rows.
+
+        ``others`` are further new folders that become visible with it.
+        """
         old = [f for f in self.folders() if f.table in ("requests", "manifest") and f.batch_id == staged.batch_id]
-        self.switch(staged.folders, old + self.folders("autonomous_systems"))
+        self.switch([*staged.folders, *others], old + self.folders("autonomous_systems"))
         return staged.manifest
 
     def commit_batch(self, batch_id: int, decoded: DecodedBucket, asns: DataFrame | None = None) -> DataFrame:

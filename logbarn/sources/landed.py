@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logbarn.sources.objects import gunzip_objects
+from logbarn.sources.objects import gunzip_objects, unfinished_objects
 
 
 @dataclass(frozen=True)
@@ -64,9 +64,14 @@ class LandedBucket:
         """
         listed = self.listing.select(F.col("object_name").alias("source_file")).distinct()
         text = self.lines.select("source_file", "line_no", "line").join(listed, "source_file", "left_semi")
-        raw = (
-            self.objects.select(F.col("object_name").alias("source_file"), "content")
-            .join(listed, "source_file", "left_semi")
-            .dropDuplicates(["source_file"])
-        )
-        return text.withColumn("error", F.lit(None).cast("string")).unionByName(gunzip_objects(raw))
+        return text.withColumn("error", F.lit(None).cast("string")).unionByName(gunzip_objects(self.raw_objects()))
+
+    def raw_objects(self) -> DataFrame:
+        """``source_file, content`` of the listed objects that are landed as bytes."""
+        listed = self.listing.select(F.col("object_name").alias("source_file")).distinct()
+        raw = self.objects.select(F.col("object_name").alias("source_file"), "content")
+        return raw.join(listed, "source_file", "left_semi").dropDuplicates(["source_file"])
+
+    def unfinished(self) -> DataFrame:
+        """``source_file`` of the listed objects whose last line has no newline."""
+        return unfinished_objects(self.raw_objects())

@@ -100,3 +100,21 @@ def gunzip_objects(objects: DataFrame) -> DataFrame:
     ``error`` for each unreadable object.  Empty objects give no rows.
     """
     return objects.select("source_file", "content").mapInArrow(_gunzip_batches, LINES_SCHEMA)
+
+
+def unfinished_objects(objects: DataFrame) -> DataFrame:
+    """``source_file`` of each readable gzip object whose last line has no newline."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for name, content in zip(batch.column("source_file").to_pylist(), batch.column("content")):
+                try:
+                    text = gunzip_members(content.as_py() or b"")
+                except ValueError:
+                    continue
+                if text and not text.endswith(b"\n"):
+                    found.append(name)
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.string())], ["source_file"])
+
+    return objects.select("source_file", "content").mapInArrow(run, "source_file string")

@@ -132,6 +132,13 @@ def test_parse_log_records(spark):
     assert rows[2].client_ip is None
 
 
+def test_repeated_key_leaves_other_fields(spark):
+    jsons = ['{"ispID":1,"ispID":2,"requests":"3","respStatus":-1,"other":{"requests":4}}', '{"requests":5,"timeElapsed":6,"isH2":1,"isH2":1}']
+    out = decode.normalize_counters(_framed(spark, jsons)).orderBy("entry_index").collect()
+    assert [tuple(r)[2:] for r in out] == [(None, 3, None, None, None), (None, 5, None, None, 6)]
+    assert not any(r.valid for r in decode.parse_log_records(_framed(spark, jsons)).collect())
+
+
 def test_trailing_comma_repair(spark):
     lines = ['  {"urlPath": "/notes/", "requests": 3, }', '{"a":"x,}","b":1}', '{"a":{"b":1,}}', '{"a":1 , } \r',
              '{"a":1},', '{"a":1}']
