@@ -135,7 +135,8 @@ def log_droplist_attribution(records: DataFrame) -> None:
     elif row["bad_records"]:
         log.warning("droplist snapshot %s failed to decode (%d bad records)", row["fetched_at"], row["bad_records"])
     else:
-        log.info("Using droplist data: %s", row["copyright"])
+        # a warning, because the notice has to be shown and lower levels are hidden by default
+        log.warning("Using droplist data: %s", row["copyright"])
 
 
 def apply_droplist(asns: DataFrame, unresolved: DataFrame, entries: DataFrame) -> DataFrame:

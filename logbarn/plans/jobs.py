@@ -124,11 +124,6 @@ def seed_asns(spark: SparkSession, folder: str) -> DataFrame:
     return load_model(spark, folder).seeded_asns
 
 
-def build_requests(spark: SparkSession, folder: str) -> DataFrame:
-    """One fact row per accepted entry, with text values resolved."""
-    return load_model(spark, folder).requests
-
-
 # -- networks -------------------------------------------------------------------
 
 def pending_asns(spark: SparkSession, folder: str) -> DataFrame:
@@ -168,11 +163,6 @@ def apply_droplist(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def enrich_asns(spark: SparkSession, folder: str) -> DataFrame:
-    """The network table after one naming round over the latest feeds."""
-    return load_model(spark, folder).asns
-
-
 def enrich_asns_rounds(spark: SparkSession, folder: str) -> DataFrame:
     """The network table after replaying every weekly lookup round."""
     m = load_model(spark, folder)

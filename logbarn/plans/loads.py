@@ -50,6 +50,19 @@ def commit_batch(spark: SparkSession, folder: str) -> DataFrame:
     return wh.commit_batch(1, decode_bucket(bucket))
 
 
+def build_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored facts of all listed objects, with their dimension ids resolved to text."""
+    bucket, _ = _setup(spark, folder)
+    wh = Warehouse(spark, session.new_work_dir(spark, "warehouse"))
+    wh.commit_batch(1, decode_bucket(bucket))
+    return wh.resolved_requests().drop("date")
+
+
+def enrich_asns(spark: SparkSession, folder: str) -> DataFrame:
+    """The network table that one naming round over the latest feeds stores after a load."""
+    return load_folder(spark, folder).autonomous_systems()
+
+
 def ingest_incremental_by_arrival(spark: SparkSession, folder: str) -> DataFrame:
     """Manifest of daily loads by arrival date, with each object's arrival date."""
     bucket, feeds = _setup(spark, folder)

@@ -7,8 +7,9 @@ import json
 import pytest
 
 from logbarn.operators.framing import frame_text
-from logbarn.plans import history, recovery
+from logbarn.plans import history, loads, recovery
 from logbarn.plans.ingest import ingest_available
+from logbarn.plans.model import load_model
 from logbarn.plans.warehouse import Warehouse
 from logbarn.sources.landed import LandedBucket
 
@@ -109,3 +110,11 @@ def test_import_keeps_history(spark, tmp_path, landed, loaded_before):
     assert wh.requests().count() == 4
     assert [wh.dimension(name).count() for name in ("client_ips", "paths", "referers", "user_agents")] == [2, 2, 1, 1]
     assert {tuple(r) for r in wh.autonomous_systems().collect()} == {(64500, "Example Net", "yes"), (64999, "", None)}
+
+
+def test_stored_tables_equal_a_direct_decode(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    model = load_model(spark, folder)
+    for stored, direct in ((loads.build_requests(spark, folder), model.requests), (loads.enrich_asns(spark, folder), model.asns)):
+        assert stored.columns == direct.columns
+        assert sorted(map(str, stored.collect())) == sorted(map(str, direct.collect())) != []
