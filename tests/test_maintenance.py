@@ -4,6 +4,7 @@ import datetime as dt
 import gzip
 import json
 import os
+import re
 
 import pytest
 
@@ -14,6 +15,7 @@ from logbarn.plans.model import Feeds
 from logbarn.plans.update import run_update
 from logbarn.plans.warehouse import Warehouse
 from logbarn.sources.files import FolderBucket
+from logbarn.sources.landed import LandedBucket
 
 
 def entry(ip, path, day, agent="reader/1", status=200):
@@ -55,6 +57,32 @@ def facts(warehouse):
     return sorted(tuple(r) for r in warehouse.requests().collect())
 
 
+def test_daily_runs_read_only_their_own_date(spark, tmp_path, monkeypatch):
+    good = [entry("192.0.2.1", "/a/", 1), entry("192.0.2.1", "/a/", 1), entry("2001:DB8::1", "/b/", 2)]
+    objects = {"one": (1, good), "late": (3, good[:1]), "bad": (3, [good[0], {"clientIP": "none"}])}
+    listing = [(name, 1, dt.datetime(2024, 3, day, 12)) for name, (day, _) in objects.items()]
+    lines = [(name, i, json.dumps(e)) for name, (_, entries) in objects.items() for i, e in enumerate(entries)]
+    bucket = LandedBucket(
+        spark.createDataFrame(listing, "object_name string, generation long, updated_at timestamp"),
+        spark.createDataFrame(lines, "source_file string, line_no long, line string"),
+        spark.createDataFrame([], "object_name string, content binary"),
+    )
+    plans = []
+    load = ingest.load_batch
+
+    def watched(*args, decoded, **options):
+        plans.append(decoded.records._jdf.queryExecution().executedPlan().toString())
+        return load(*args, decoded=decoded, **options)
+
+    monkeypatch.setattr(ingest, "load_batch", watched)
+    root = str(tmp_path / "warehouse")
+    rows = ingest.ingest_by_arrival(spark, bucket, root).collect()
+    found = {r.source_file: (r.batch_id, r.status, r.entries, r.first_bad_index) for r in rows}
+    assert found == {"one": (1, "ok", 3, None), "late": (2, "ok", 1, None), "bad": (2, "error", 0, 1)}
+    assert sorted(r.url_path for r in Warehouse(spark, root).resolved_requests().collect()) == ["/a/", "/a/", "/a/", "/b/"]
+    assert len(plans) == 2 and all(re.search(r"PartitionFilters: \[[^\]]*arrived#\d+ = ", plan) for plan in plans)
+
+
 def test_folder_load_opens_new_files_only(spark, tmp_path):
     bucket, root = tmp_path / "bucket", str(tmp_path / "warehouse")
     bucket.mkdir()
