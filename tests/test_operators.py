@@ -1,10 +1,12 @@
 """Operators on small built rows, each compared with a brute-force answer."""
 
 import datetime as dt
+import json
 import random
 
 from pyspark.sql import functions as F
 
+from logbarn.functions.usual import LAYOUT, is_usual
 from logbarn.operators import approx, enrich, reports, sessions, views
 from logbarn.operators.decode import normalize_flags, parse_log_records
 from logbarn.operators.framing import frame_json_values
@@ -201,3 +203,26 @@ def test_repeated_keys_and_null_lines_keep_their_object(spark):
     text = spark.createDataFrame([(*r, None) for r in lines], "source_file string, line_no bigint, line string, error string")
     rows = normalize_flags(frame_json_values(text)).collect()
     assert {r.entry_index: r.http2 for r in rows} == {0: None, 1: True, 2: False}
+
+
+def test_usual_entries_decode_like_parsed_ones(spark):
+    """The same made-up entry with its keys in another order has to be parsed, and must give the same."""
+    rng = random.Random(3)
+    texts = ["", "/a b/", "é漢\U0001f600", "null", "1", ",", "}", "10.0.0.1", "2001:db8::1", "2001:DB8:0:0::1"]
+    numbers = [0, 7, "7", "+7", "007", 4294967296, 10**18 - 1, "9" * 18]
+    times = [0, 1710379997, "1710379997", "2024-03-15T09:49:37+05:30", "Fri, 15 Mar 2024 09:49:37 GMT", "soon", ""]
+    usual, parsed = [], []
+    for i in range(400):
+        entry = {k: rng.choice(numbers) if "|(0|" in v else rng.choice(texts) for k, v in LAYOUT.items()}
+        entry |= {"isIPv6": rng.choice([0, 1, "0", "1", True, False]), "isH2": rng.choice([0, "1", True]), "reqStartTime": rng.choice(times)}
+        entry |= {"clientIP": rng.choice(texts[-3:] + ["x"]), "ispID": rng.choice(numbers[:6])}
+        country = rng.choice([None, "", "IN", "absent"])
+        entry = {k: country if k == "countryCode" else v for k, v in entry.items() if k != "countryCode" or country != "absent"}
+        usual.append(("o", i, json.dumps(entry, ensure_ascii=False, separators=rng.choice([(",", ":"), (", ", ": ")]))))
+        parsed.append(("o", i, json.dumps(dict(reversed(entry.items())), ensure_ascii=False)))
+    usual, parsed = (spark.createDataFrame(rows, "source_file string, entry_index bigint, json string") for rows in (usual, parsed))
+    assert usual.where(is_usual(F.col("json"))).count() == 400 and parsed.where(is_usual(F.col("json"))).isEmpty()
+    one, other = (parse_log_records(rows).orderBy("entry_index").collect() for rows in (usual, parsed))
+    assert one == other and 20 < sum(r.valid for r in one) < 380
+    odd = ['{"clientIP":"a"}', usual.first().json + "1", usual.first().json.replace('"requests"', '"ispID"'), usual.first().json[:-1]]
+    assert spark.createDataFrame([(o,) for o in odd], "json string").where(is_usual(F.col("json"))).isEmpty()
