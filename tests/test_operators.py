@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 import random
+from types import SimpleNamespace
 
 from pyspark.sql import functions as F
 
@@ -11,6 +12,7 @@ from logbarn.operators import approx, enrich, reports, sessions, views
 from logbarn.operators.decode import normalize_flags, parse_log_records
 from logbarn.operators.framing import frame_json_values
 from logbarn.operators.gate import file_status
+from logbarn.plans.decoded import decode_bucket
 
 VIEW_SCHEMA = ("status bigint, client_ip string, ipv6 boolean, http2 boolean, client_asn bigint, asn_name string, "
                "cache_state string, size bigint, time timestamp, duration double, url_path string, referer string, "
@@ -138,6 +140,24 @@ def test_gate_on_built_objects(spark):
                       "e": (True, 0, None), "f": (False, 0, None)}
 
 
+def test_decoding_reads_each_line_once(spark):
+    good = '{"clientIP":"10.0.0.1","ispID":1,"requests":1,"isIPv6":0,"isH2":0,"urlPath":"/","httpReferer":"",' \
+           '"httpUA":"a","cacheState":"HIT","respStatus":200,"respTotalBytes":1,"timeElapsed":1,"reqStartTime":1}'
+    lines = [("a", 0, good), ("a", 1, good), ("b", 0, good), ("b", 1, good + good), ("b", 2, good)]
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(line: str) -> str:
+        read.add(1)
+        return line
+
+    text = spark.createDataFrame([(*r, None) for r in lines], "source_file string, line_no bigint, line string, error string")
+    text = text.withColumn("line", F.udf(counted, "string")("line"))
+    listed = spark.createDataFrame([("a",), ("b",)], "source_file string")
+    decoded = decode_bucket(SimpleNamespace(text_lines=lambda: text, objects_listed=lambda: listed))
+    assert sorted((r.source_file, r.entry_index) for r in decoded.entries.collect()) == [("a", 0), ("a", 1), *[("b", i) for i in range(4)]]
+    assert read.value == len(lines)
+
+
 def _brute_sessions(rows, gap=1800):
     out = []
     by_client = {}
