@@ -45,6 +45,16 @@ def test_finds_toxic_texts(spark, texts, docs):
     assert got[5] == got[6] > 0.7  # a form that no training text holds
 
 
+def test_learns_from_long_texts(spark, texts):
+    kinds = [("en", "", toxic) for toxic in (0, 0, 1)] * 200 + [("de", " 1" * 26000, toxic) for toxic in (0, 1)] * 200
+    rows = [(i, texts(lang, toxic) + digits, lang, toxic) for i, (lang, digits, toxic) in enumerate(kinds)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int")
+    model = toxicity.fit(table.drop("toxic"), table.select("doc_id", "toxic"))
+    tests = [(i, texts("de", i % 2, 40), "de") for i in range(100)]
+    found = toxicity.scored(spark.createDataFrame(tests, "doc_id long, text string, lang string"), model).collect()
+    assert sum((r.score >= 0.7) == r.doc_id % 2 for r in found) >= 90
+
+
 def test_without_labels(spark, docs):
     model = toxicity.fit(docs([]), docs([]).selectExpr("doc_id", "1 as toxic"))
     assert 0 <= toxicity.scored(docs([(1, "a text")]), model).first().score <= 1
